@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    Meant for policy and lookup tables that are small by nature. The count
+    reads at most ``max_rows + 1`` rows; beyond the bound the frame is
+    returned unmarked and Spark plans an ordinary shuffle join (adaptive
+    execution may still broadcast it if its runtime size is small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
