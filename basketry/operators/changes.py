@@ -140,17 +140,21 @@ def final_products(products: DataFrame, classified: DataFrame) -> DataFrame:
         "product_id", *[F.col(f"{f}.v").alias(f) for f in VALUE_FIELDS])
 
 
-def _states(products: DataFrame, classified: DataFrame) -> DataFrame:
-    """Applied rows with each field's value before and after the row (forward fill)."""
+def field_states(products: DataFrame, classified: DataFrame) -> DataFrame:
+    """Applied rows with each field's value before (``_b_<field>``) and after
+    (``_a_<field>``) the row, from a forward fill per product in seq order.
+
+    The result stays chunked (see :mod:`basketry.operators.ordered`) so the
+    version history can run its own scan without a second range shuffle.
+    """
     rows = _applied(products, classified)
     wrap = {f: F.when(F.array_contains(F.col("sets"), f), F.struct(F.col(f).alias("v")))
             for f in VALUE_FIELDS}
     keys, order = ["product_id"], ["seq"]
     ch = ordered.chunk(rows, keys, order)
-    ch = ordered.scan(ch, keys, order,
-                      fills_before={f"_b_{f}": w for f, w in wrap.items()},
-                      fills_upto={f"_a_{f}": w for f, w in wrap.items()})
-    return ordered.unchunk(ch)
+    return ordered.scan(ch, keys, order,
+                        fills_before={f"_b_{f}": w for f, w in wrap.items()},
+                        fills_upto={f"_a_{f}": w for f, w in wrap.items()})
 
 
 def _changed(state: DataFrame) -> Column:
@@ -160,9 +164,12 @@ def _changed(state: DataFrame) -> Column:
     return diff
 
 
-def change_results(products: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per command: seq, op, product_id, status, affected and changed (0 or 1)."""
-    states = _states(products, classified).filter(F.col("op").isin("update", "patch"))
+def change_results(classified: DataFrame, states: DataFrame) -> DataFrame:
+    """Per command: seq, op, product_id, status, affected and changed (0 or 1).
+
+    ``states`` comes from :func:`field_states`.
+    """
+    states = states.filter(F.col("op").isin("update", "patch"))
     altered = states.select("seq", _changed(states).alias("_altered"))
     res = classified.join(altered, "seq", "left")
     ok = F.col("status") == F.lit("ok")
@@ -182,21 +189,22 @@ def mutation_counts(results: DataFrame) -> DataFrame:
         F.sum("changed").cast("bigint").alias("changed"))
 
 
-def version_history(products: DataFrame, classified: DataFrame) -> DataFrame:
+def version_history(states: DataFrame) -> DataFrame:
     """Every state each product passed through: product_id, from_seq, to_seq, deleted, values.
 
     Versions are base rows, inserts, deletes (values NULL) and updates or
-    patches that left some value different.
+    patches that left some value different. ``states`` comes from
+    :func:`field_states`; versions are a subset of its rows, so they are
+    still in chunk order and the next/previous version come from a second
+    scan over the same chunks. ``_prev`` holds the previous version's price.
     """
-    states = _states(products, classified)
     is_delete = F.col("op") == F.lit("delete")
     keep = F.col("op").isin("base", "insert") | is_delete | _changed(states)
     versions = states.filter(keep).select(
-        "product_id", F.col("seq").alias("from_seq"), is_delete.alias("deleted"),
+        ordered.CHUNK, "product_id", F.col("seq").alias("from_seq"), is_delete.alias("deleted"),
         *[F.when(~is_delete, F.col(f"_a_{f}.v")).alias(f) for f in VALUE_FIELDS])
     keys, order = ["product_id"], ["from_seq"]
-    ch = ordered.chunk(versions, keys, order)
-    ch = ordered.scan(ch, keys, order, leads={"to_seq": "from_seq"},
+    ch = ordered.scan(versions, keys, order, leads={"to_seq": "from_seq"},
                       lags={"_prev": F.struct(F.col("price").alias("price"))})
     return ordered.unchunk(ch).select("product_id", "from_seq", "to_seq", "deleted",
                                       *VALUE_FIELDS, "_prev")

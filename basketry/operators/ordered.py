@@ -18,11 +18,13 @@ This is the classic two-level parallel prefix scan. Results do not depend on
 the number of chunks. Copies of a row share their range key, so they always
 land in the same chunk, next to each other.
 
-The chunked frame is checkpointed (reliably, below ``spark.checkpoint.dir``)
-right after the range shuffle. Range bounds come from sampling, so two
-evaluations of the same lineage may cut the chunks differently; the
-checkpoint fixes one assignment for every later step, and it cuts the
-lineage so a lost executor re-reads chunks instead of re-running the scan.
+The chunked frame is persisted right after the range shuffle. Range bounds
+come from sampling, so two separately planned evaluations could cut the
+chunks differently; persisting makes every later step read one cached RDD,
+whose shuffle dependency (and so its range bounds) is fixed. A block lost
+with an executor is recomputed through that same dependency and comes back
+identical. Pass ``durable=True`` to checkpoint into ``spark.checkpoint.dir``
+instead, which also cuts the lineage at the price of a replicated write.
 
 Usage::
 
@@ -36,6 +38,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +54,17 @@ def _c(c: ColumnLike) -> Column:
 
 
 def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-          partitions: int | None = None) -> DataFrame:
+          partitions: int | None = None, durable: bool = False) -> DataFrame:
     """Range-partition ``df`` on ``keys`` then ``order`` and tag each row's chunk."""
     spark = df.sparkSession
     n = partitions or default_partitions(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
-    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+    tagged = ranged.withColumn(CHUNK, F.spark_partition_id())
+    if durable:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return tagged.checkpoint(eager=True)
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def unchunk(df: DataFrame) -> DataFrame:

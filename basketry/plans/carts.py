@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry import functions as fx
 from basketry.operators import carts
 from basketry.session import scratch_path
 from basketry.sources import read_table, write_table
@@ -172,7 +173,8 @@ FROM ({PRICED_SQL}) priced GROUP BY product_id
 def cart_value_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Accepted cart value broken down by product category."""
     adds, products = _inputs(spark, root)
-    lines = carts.cart_lines(carts.price_cart_adds(adds, products))
+    lines = carts.price_cart_adds(adds, products).withColumn(
+        "line_total", fx.line_total("price", "quantity"))
     return carts.cart_value_by_category(lines, products)
 
 
@@ -201,3 +203,14 @@ FROM products p JOIN (
   FROM ({PRICED_SQL}) priced GROUP BY product_id) d ON p.product_id = d.product_id
 WHERE coalesce(p.quantity, 0) <= 10
 """
+
+
+COLLECT_CARTS_SQL = f"""
+WITH p AS ({PRICED_SQL}), s AS (SELECT DISTINCT session_id FROM cart_adds)
+SELECT s.session_id, CAST(count(p.seq) AS INTEGER) AS item_count,
+       coalesce(list(struct_pack(seq := p.seq, product_id := p.product_id,
+                                 product_name := p.product_name, price := p.price,
+                                 image := p.image, quantity := p.quantity) ORDER BY p.seq)
+                FILTER (WHERE p.seq IS NOT NULL), []) AS lines
+FROM s LEFT JOIN p ON s.session_id = p.session_id GROUP BY s.session_id
+"""

@@ -32,7 +32,10 @@ class Replay:
     def __init__(self, products: DataFrame, commands: DataFrame):
         self.products = products
         self.commands = commands
-        self.classified = changes.classify(products, commands)
+        # Reused by every output; persisted so it is computed once. A lost
+        # block is recomputed from checkpointed chunks, so it comes out the same.
+        self.classified = changes.classify(products, commands).persist()
+        self._states: DataFrame | None = None
         self._versions: DataFrame | None = None
 
     @classmethod
@@ -42,12 +45,17 @@ class Replay:
     def final(self) -> DataFrame:
         return changes.final_products(self.products, self.classified)
 
+    def states(self) -> DataFrame:
+        if self._states is None:
+            self._states = changes.field_states(self.products, self.classified).persist()
+        return self._states
+
     def results(self) -> DataFrame:
-        return changes.change_results(self.products, self.classified)
+        return changes.change_results(self.classified, self.states())
 
     def versions(self) -> DataFrame:
         if self._versions is None:
-            self._versions = changes.version_history(self.products, self.classified)
+            self._versions = changes.version_history(self.states())
         return self._versions
 
 
