@@ -46,29 +46,41 @@ def check_email_shapes(registrations: DataFrame) -> DataFrame:
 
 
 def next_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: str,
-             name: str) -> DataFrame:
+             name: str, last_id: int | None = None) -> DataFrame:
     """Give ``rows`` consecutive ids after the largest ``existing[id_col]``, in ``order``.
 
-    The offset is a scalar subquery (no cross join); numbering within the
-    rows uses the balanced ordered scan, not a single-partition window.
+    ``last_id``, when given, is the last id already handed out (ids are never
+    reused, so after a delete it may exceed the largest existing id). The
+    offset is a scalar subquery (no cross join); numbering within the rows
+    uses the balanced ordered scan, not a single-partition window.
     """
-    largest = existing.select(F.coalesce(F.max(id_col), F.lit(0).cast("bigint"))).scalar()
+    if last_id is not None:
+        largest = F.lit(last_id).cast("bigint")
+    else:
+        largest = existing.select(F.coalesce(F.max(id_col), F.lit(0).cast("bigint"))).scalar()
     numbered = ordered.row_numbers(rows, [], [order], "_k")
     return numbered.withColumn(name, (largest + F.col("_k")).cast("bigint")).drop("_k")
 
 
-def register_users(users: DataFrame, registrations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new_users, status): accepted forms appended as users, and every form's status.
+def accepted_users(users: DataFrame, registrations: DataFrame,
+                   last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(new_users, status): accepted forms as new user rows, and every form's status.
 
-    Accepted forms get ids after the largest existing id in seq order and the
-    password's hash; duplicate emails are allowed.
+    Accepted forms get ids after the largest existing id (or ``last_id``) in
+    seq order and the password's hash; duplicate emails are allowed.
     """
     forms = registration_status(registrations.dropDuplicates(["seq"]))
     accepted = forms.filter(F.col("status") == F.lit("ok"))
     accepted = accepted.select("seq", *[c for c in FORM_FIELDS if c != "password"],
                                fx.password_hash("password").alias("password_hash"))
-    new = next_ids(accepted, users, "user_id", "seq", "user_id").select(*USER_COLUMNS)
-    return users.select(*USER_COLUMNS).unionByName(new), forms.select("seq", "status")
+    new = next_ids(accepted, users, "user_id", "seq", "user_id", last_id).select(*USER_COLUMNS)
+    return new, forms.select("seq", "status")
+
+
+def register_users(users: DataFrame, registrations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(users, status): the user table with accepted forms appended, and every form's status."""
+    new, status = accepted_users(users, registrations)
+    return users.select(*USER_COLUMNS).unionByName(new), status
 
 
 def first_user_per_email(users: DataFrame) -> DataFrame:

@@ -51,10 +51,12 @@ def _sets_column(op: Column, set_fields: Column) -> Column:
             .otherwise(F.array(*[F.lit(f) for f in VALUE_FIELDS])))
 
 
-def assign_insert_ids(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """seq and the new product_id of every insert, consecutive after the largest id."""
+def assign_insert_ids(products: DataFrame, commands: DataFrame,
+                      last_id: int | None = None) -> DataFrame:
+    """seq and the new product_id of every insert, consecutive after the largest id
+    (or after ``last_id``, the last id already handed out)."""
     inserts = commands.filter(F.col("op") == F.lit("insert")).select("seq")
-    return next_ids(inserts, products, "product_id", "seq", "product_id")
+    return next_ids(inserts, products, "product_id", "seq", "product_id", last_id)
 
 
 def _new_values(commands: DataFrame) -> DataFrame:
@@ -63,11 +65,12 @@ def _new_values(commands: DataFrame) -> DataFrame:
     return commands.withColumn("image", image.otherwise(F.col("image")))
 
 
-def creations(products: DataFrame, commands: DataFrame) -> DataFrame:
+def creations(products: DataFrame, commands: DataFrame,
+              last_id: int | None = None) -> DataFrame:
     """One row per product ever created: base rows at seq 0 and inserts with their ids."""
     base = products.select("product_id", F.lit(BASE_SEQ).cast("bigint").alias("seq"),
                            F.lit("base").alias("op"), *VALUE_FIELDS)
-    ids = assign_insert_ids(products, commands)
+    ids = assign_insert_ids(products, commands, last_id)
     inserts = (commands.filter(F.col("op") == F.lit("insert")).drop("product_id")
                        .join(ids, "seq")
                        .select("product_id", "seq", "op", *VALUE_FIELDS))
@@ -85,14 +88,15 @@ def live_intervals(created: DataFrame, commands: DataFrame) -> DataFrame:
     return starts.join(first_delete, "product_id", "left")
 
 
-def classify(products: DataFrame, commands: DataFrame) -> DataFrame:
+def classify(products: DataFrame, commands: DataFrame,
+             last_id: int | None = None) -> DataFrame:
     """Every command with its product_id (assigned for inserts), ``sets`` and ``status``.
 
     status, first rule that holds: 'error' (patch without id), 'empty_patch'
     (no patchable field listed), 'not_found' (id not live at that point), 'ok'.
     """
     cmds = _new_values(commands)
-    created = creations(products, cmds)
+    created = creations(products, cmds, last_id)
     spans = live_intervals(created, cmds)
     ids = created.filter(F.col("op") == F.lit("insert")).select("seq", F.col("product_id").alias("_new_id"))
     others = cmds.filter(F.col("op") != F.lit("insert"))

@@ -1,0 +1,244 @@
+"""Per-session state for the live request-log streams (sessions, access, carts).
+
+Spark groups the stream by ``session_id`` and calls :func:`make_state_function`'s
+function with the new events of one session and its state
+(``applyInPandasWithState``). The state holds, for the session's current
+numbered session: its number, the last event's time and route, the logged-in
+user and the cart so far - plus the events not yet final.
+
+Rows may arrive up to the watermark delay late, so events are applied in
+(ts, seq) order only once the watermark has passed them; until then they are
+buffered and replayed provisionally on top of the committed state, so every
+micro-batch still emits up-to-date values. Outputs go to a changelog (latest
+row per key wins), so a provisional value is simply overwritten later, and a
+provisional cart that turns out not to exist is retracted with ``live=false``.
+
+On logout or expiry (the watermark passing the last event plus ``ttl``) the
+session's user and cart are dropped; only the counter needed to number the
+next session of the same browser survives.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import types as T
+
+LOGIN = "POST /login"
+LOGOUT = "GET /logout"
+ADD_TO_CART = "POST /add-to-cart/:id"
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("sno", T.IntegerType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("last_route", T.StringType()),
+    T.StructField("open", T.BooleanType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("items", T.LongType()),
+    T.StructField("subtotal", T.StringType()),
+    T.StructField("buffer", T.StringType()),
+    T.StructField("shown", T.StringType()),
+])
+
+SESSION_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("session_no", T.IntegerType()),
+])
+
+ACCESS_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("session_no", T.IntegerType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("guard", T.StringType()),
+    T.StructField("decision", T.StringType()),
+])
+
+CART_ROWS = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("session_no", T.IntegerType()),
+    T.StructField("item_count", T.LongType()),
+    T.StructField("subtotal", T.DecimalType(38, 2)),
+    T.StructField("total", T.DecimalType(38, 2)),
+    T.StructField("is_empty", T.BooleanType()),
+    T.StructField("live", T.BooleanType()),
+])
+
+OUTPUTS = {"sessions": SESSION_ROWS, "access": ACCESS_ROWS, "carts": CART_ROWS}
+
+# Input columns the function reads (the stream is prepared upstream in Spark:
+# guard joined from the policy, add-to-cart rows priced from the catalogue).
+EVENT_FIELDS = ["seq", "ts_us", "route", "user_id", "role", "guard", "found", "price", "quantity"]
+
+
+def decide(guard: str, user_id, role) -> str:
+    if guard == "none":
+        return "allow"
+    if user_id is None:
+        return "login_required"
+    if guard == "login" or role == "admin":
+        return "allow"
+    return "access_denied"
+
+
+class Session:
+    """The state of one browser session, advanced one event at a time."""
+
+    def __init__(self, ttl_us: int, row: tuple | None = None):
+        self.ttl_us = ttl_us
+        if row is None:
+            self.sno, self.last_ts, self.last_seq, self.last_route = 0, None, None, None
+            self.open, self.user_id, self.role = False, None, None
+            self.items, self.subtotal = 0, Decimal("0.00")
+            self.buffer, self.shown = [], []
+        else:
+            (self.sno, self.last_ts, self.last_seq, self.last_route, self.open, self.user_id,
+             self.role, self.items, subtotal, buffer, shown) = row
+            self.subtotal = Decimal(subtotal)
+            self.buffer = json.loads(buffer)
+            self.shown = json.loads(shown)
+
+    def copy(self) -> "Session":
+        other = Session(self.ttl_us)
+        other.__dict__.update({k: v for k, v in self.__dict__.items()
+                               if k not in ("buffer", "shown")})
+        other.buffer, other.shown = [], []
+        return other
+
+    def to_row(self) -> tuple:
+        return (self.sno, self.last_ts, self.last_seq, self.last_route, self.open, self.user_id,
+                self.role, self.items, str(self.subtotal), json.dumps(self.buffer),
+                json.dumps(self.shown))
+
+    def cart(self, live: bool = True) -> tuple:
+        total = self.subtotal.quantize(Decimal("0.01"))
+        return (self.sno, self.items, total, live)
+
+    def close(self) -> tuple | None:
+        """End the open session (logout or expiry); returns its final cart."""
+        if not self.open:
+            return None
+        final = self.cart()
+        self.open, self.user_id, self.role = False, None, None
+        self.items, self.subtotal = 0, Decimal("0.00")
+        return final
+
+    def apply(self, ev: dict) -> tuple[dict, tuple | None]:
+        """Apply one event; returns (what the event saw, cart of a session it ended)."""
+        ended = None
+        new = (self.sno == 0 or not self.open or self.last_route == LOGOUT or
+               ev["ts_us"] - self.last_ts >= self.ttl_us)
+        if new:
+            ended = self.close()
+            self.sno += 1
+            self.open = True
+        seen = {"session_no": self.sno, "user_id": self.user_id, "role": self.role}
+        route = ev["route"]
+        if route == LOGIN and ev["user_id"] is not None:
+            self.user_id, self.role = ev["user_id"], ev["role"]
+        elif route == ADD_TO_CART and seen["user_id"] is not None and ev["found"]:
+            self.items += 1
+            self.subtotal += Decimal(ev["price"] or "0") * int(ev["quantity"])
+        self.last_ts, self.last_seq, self.last_route = ev["ts_us"], ev["seq"], route
+        return seen, ended
+
+
+def _events(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
+    rows = []
+    for pdf in pdfs:
+        for rec in pdf[EVENT_FIELDS].itertuples(index=False, name=None):
+            ev = dict(zip(EVENT_FIELDS, rec))
+            for k in ("user_id", "role", "price", "guard"):
+                if pd.isna(ev[k]):
+                    ev[k] = None
+            ev["seq"], ev["ts_us"] = int(ev["seq"]), int(ev["ts_us"])
+            ev["user_id"] = None if ev["user_id"] is None else int(ev["user_id"])
+            ev["price"] = None if ev["price"] is None else str(ev["price"])
+            ev["found"] = bool(ev["found"]) if not pd.isna(ev["found"]) else False
+            ev["quantity"] = 1 if pd.isna(ev["quantity"]) else int(ev["quantity"])
+            rows.append(ev)
+    return rows
+
+
+def make_state_function(mode: str, ttl_us: int):
+    """The function for ``applyInPandasWithState``; ``mode`` picks the output
+    ('sessions': session numbers per event, 'access': decisions per event,
+    'carts': one cart per numbered session)."""
+
+    def emit_event(out: list, session_id: str, ev: dict, seen: dict) -> None:
+        if mode == "sessions":
+            out.append((ev["seq"], session_id, pd.Timestamp(ev["ts_us"], unit="us"),
+                        ev["route"], seen["session_no"]))
+        elif mode == "access":
+            guard = ev["guard"] or "none"
+            out.append((ev["seq"], session_id, seen["session_no"], ev["route"], seen["user_id"],
+                        seen["role"], guard, decide(guard, seen["user_id"], seen["role"])))
+
+    def emit_cart(out: list, session_id: str, cart: tuple) -> None:
+        if mode == "carts" and cart is not None:
+            sno, items, total, live = cart
+            out.append((session_id, sno, items, total, total, items == 0, live))
+
+    def fn(key, pdfs, state):
+        session_id = key[0]
+        s = Session(ttl_us, state.get if state.exists else None)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        known = {e["seq"] for e in s.buffer}
+        fresh = [e for e in _events(pdfs)
+                 if e["seq"] not in known and
+                 (s.last_ts is None or (e["ts_us"], e["seq"]) > (s.last_ts, s.last_seq))]
+        pending = sorted({e["seq"]: e for e in s.buffer + fresh}.values(),
+                         key=lambda e: (e["ts_us"], e["seq"]))
+        out: list = []
+        # Events the watermark has passed are final: apply them to the state.
+        ready = [e for e in pending if e["ts_us"] <= watermark_us]
+        later = [e for e in pending if e["ts_us"] > watermark_us]
+        for ev in ready:
+            seen, ended = s.apply(ev)
+            emit_event(out, session_id, ev, seen)
+            emit_cart(out, session_id, ended)
+        # A logout ends the session now; so does the watermark passing the last
+        # event plus ttl, since every later event arrives after the watermark.
+        if s.open and (s.last_route == LOGOUT or watermark_us >= s.last_ts + ttl_us):
+            emit_cart(out, session_id, s.close())
+        # Replay the rest provisionally on a copy, emitting current values.
+        trial = s.copy()
+        shown = []
+        for ev in later:
+            seen, ended = trial.apply(ev)
+            emit_event(out, session_id, ev, seen)
+            if ended is not None:
+                emit_cart(out, session_id, ended)
+                shown.append(ended[0])
+        if trial.open:
+            emit_cart(out, session_id, trial.cart())
+            shown.append(trial.sno)
+        # A provisional session beyond the newest one that still exists was
+        # merged away by a late event: retract it.
+        for sno in s.shown:
+            if sno > trial.sno:
+                emit_cart(out, session_id, (sno, 0, Decimal("0.00"), False))
+        s.buffer, s.shown = later, shown
+        if later:
+            state.update(s.to_row())
+            state.setTimeoutTimestamp(max(later[0]["ts_us"] // 1000, state.getCurrentWatermarkMs()) + 1)
+        elif s.open:
+            state.update(s.to_row())
+            state.setTimeoutTimestamp(max((s.last_ts + ttl_us) // 1000,
+                                          state.getCurrentWatermarkMs()) + 1)
+        else:
+            state.update(s.to_row())
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in OUTPUTS[mode].fields])
+
+    return fn
