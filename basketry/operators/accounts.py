@@ -8,7 +8,7 @@ accents count); roles compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import functions as fx
@@ -83,11 +83,18 @@ def register_users(users: DataFrame, registrations: DataFrame) -> tuple[DataFram
     return users.select(*USER_COLUMNS).unionByName(new), status
 
 
+def _first_account() -> Column:
+    """The account a login resolves to: smallest user_id; should an id repeat,
+    a known role before NULL, then the smallest role (a deterministic pick)."""
+    return F.min_by(F.struct("user_id", "role"),
+                    F.struct("user_id", F.col("role").isNull(), "role"))
+
+
 def first_user_per_email(users: DataFrame) -> DataFrame:
     """Per lower-cased email: the smallest user_id, its role, and how many accounts share it."""
     keyed = users.filter(F.col("email").isNotNull())
     return (keyed.groupBy(fx.text_key("email").alias("email_key"))
-                 .agg(F.min_by(F.struct("user_id", "role"), F.col("user_id")).alias("u"),
+                 .agg(_first_account().alias("u"),
                       F.count(F.lit(1)).alias("accounts"))
                  .select("email_key", F.col("u.user_id").alias("user_id"),
                          F.col("u.role").alias("role"), "accounts"))
@@ -111,7 +118,7 @@ def match_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
     accounts = (users.filter(F.col("email").isNotNull())
                      .groupBy(fx.text_key("email").alias("_email"),
                               F.col("password_hash").alias("_hash"))
-                     .agg(F.min_by(F.struct("user_id", "role"), F.col("user_id")).alias("_u")))
+                     .agg(_first_account().alias("_u")))
     tries = attempts.dropDuplicates(["seq"]).select(
         "seq", (fx.is_blank("email") | fx.is_blank("password")).alias("_missing"),
         fx.text_key("email").alias("_email"), fx.password_hash("password").alias("_hash"))

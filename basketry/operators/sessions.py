@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import functions as fx
@@ -56,29 +56,71 @@ def sessionize(events: DataFrame, ttl: str | dt.timedelta = DEFAULT_TTL,
 
     Adds ``session_no`` (1, 2, ... per session_id), ``session_user_id`` and
     ``session_role`` (NULL without a logged-in user).
+
+    One pass of the balanced ordered scan (see :mod:`basketry.operators.ordered`):
+    within each chunk of a session_id the breaks, the last session start and
+    the last login are found with windows; per chunk, one summary row carries
+    its first and last event, break count, last start and last login to the
+    next chunks of the same session_id; the carried values are joined back.
     """
-    limit = ttl_micros(ttl)
-    ch = ordered.chunk(events, KEYS, ORDER, partitions)
-    ch = ordered.drop_adjacent_copies(ch, KEYS, ORDER, "seq")
-    ch = ordered.scan(ch, KEYS, ORDER, lags={"_prev_ts": "ts", "_prev_route": "route"})
-    gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("_prev_ts"))
-    starts = F.col("_prev_ts").isNotNull() & (
-        (gap >= F.lit(limit)) | (F.col("_prev_route") == F.lit(LOGOUT)))
-    ch = ch.withColumn("_starts", starts).drop("_prev_ts", "_prev_route")
-    login = F.when(is_successful_login(), F.struct("ts", "seq", "user_id", "role"))
-    ch = ordered.scan(ch, KEYS, ORDER,
-                      sums={"_breaks": F.col("_starts").cast("int")},
-                      fills_before={"_login": login},
-                      fills_upto={"_start": F.when(F.col("_starts"), F.struct("ts", "seq"))})
-    start, lg = F.col("_start"), F.col("_login")
+    limit = F.lit(ttl_micros(ttl))
+    keys, part = KEYS, ordered.CHUNK
+    ch = ordered.chunk(events, keys, ORDER, partitions)
+    wl = Window.partitionBy(part, *keys).orderBy(*ORDER)
+    upto = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = wl.rowsBetween(Window.unboundedPreceding, -1)
+    at = F.struct("ts", "seq")
+
+    # Copies of an event are identical and sort next to each other: mark them.
+    local = ch.select("*", F.lag("seq").over(wl).alias("_pseq"), F.lag("ts").over(wl).alias("_pts"),
+                      F.lag("route").over(wl).alias("_proute"))
+    copy = F.col("_pseq").isNotNull() & (F.col("_pseq") == F.col("seq"))
+    gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("_pts"))
+    breaks = (~copy & F.col("_pts").isNotNull() &
+              ((gap >= limit) | (F.col("_proute") == F.lit(LOGOUT))))
+    login = F.when(is_successful_login() & ~copy, F.struct("ts", "seq", "user_id", "role"))
+    local = local.select("*", copy.alias("_copy"), breaks.alias("_b"), login.alias("_login_here"))
+    local = local.select(
+        "*",
+        F.sum(F.col("_b").cast("int")).over(upto).alias("_nb"),
+        F.last("_login_here", ignorenulls=True).over(before).alias("_login_local"),
+        F.last(F.when(F.col("_b"), at), ignorenulls=True).over(upto).alias("_start_local"))
+
+    summary = local.groupBy(part, *keys).agg(
+        F.min_by(at, at).alias("_first"),
+        F.max_by(F.struct("ts", "route"), at).alias("_last"),
+        F.sum(F.col("_b").cast("int")).alias("_nb_chunk"),
+        F.max_by("_login_here", F.when(F.col("_login_here").isNotNull(), at)).alias("_login_chunk"),
+        F.max_by(at, F.when(F.col("_b"), at)).alias("_start_chunk"))
+    wc = Window.partitionBy(*keys).orderBy(part)
+    earlier = wc.rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.lag("_last").over(wc)
+    first_gap = F.unix_micros(F.col("_first.ts")) - F.unix_micros(prev["ts"])
+    first_break = prev.isNotNull() & ((first_gap >= limit) | (prev["route"] == F.lit(LOGOUT)))
+    summary = summary.select("*", first_break.alias("_fb"))
+    summary = summary.select(
+        "*",
+        (F.col("_nb_chunk") + F.col("_fb").cast("int")).alias("_breaks"),
+        F.coalesce(F.col("_start_chunk"), F.when(F.col("_fb"), F.col("_first"))).alias("_start_any"))
+    carried = summary.select(
+        F.col(part).alias("_j_part"), *[F.col(k).alias(f"_j_{k}") for k in keys],
+        (F.lit(1) + F.coalesce(F.sum("_breaks").over(earlier), F.lit(0)) +
+         F.col("_fb").cast("int")).alias("_base_no"),
+        F.when(F.col("_fb"), F.col("_first"))
+         .otherwise(F.last("_start_any", ignorenulls=True).over(earlier)).alias("_start_first"),
+        F.last("_login_chunk", ignorenulls=True).over(earlier).alias("_login_carried"))
+
+    cond = [local[part] == carried["_j_part"]] + [local[k] == carried[f"_j_{k}"] for k in keys]
+    joined = local.filter(~F.col("_copy")).join(carried, cond, "inner")
+    start = F.coalesce(F.col("_start_local"), F.col("_start_first"))
+    lg = F.coalesce(F.col("_login_local"), F.col("_login_carried"))
     same = lg.isNotNull() & (
         start.isNull() | (start["ts"] < lg["ts"]) |
         ((start["ts"] == lg["ts"]) & (start["seq"] <= lg["seq"])))
-    out = ch.select(*events.columns,
-                    (F.col("_breaks") + 1).cast("int").alias("session_no"),
-                    F.when(same, lg["user_id"]).alias("session_user_id"),
-                    F.when(same, lg["role"]).alias("session_role"))
-    return out
+    return joined.select(*events.columns,
+                         (F.col("_base_no") + F.col("_nb")).cast("int").alias("session_no"),
+                         F.when(same, lg["user_id"]).alias("session_user_id"),
+                         F.when(same, lg["role"]).alias("session_role"))
 
 
 def session_numbers(sessionized: DataFrame) -> DataFrame:

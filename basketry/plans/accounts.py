@@ -73,8 +73,8 @@ def match_logins(spark: SparkSession, root: str) -> DataFrame:
 
 MATCH_LOGINS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM login_attempts),
-u AS (SELECT lower(email) AS e, password_hash AS h, arg_min(user_id, user_id) AS user_id,
-             arg_min(role, user_id) AS role
+u AS (SELECT lower(email) AS e, password_hash AS h, min(user_id) AS user_id,
+             min(struct_pack(u := user_id, n := role IS NULL, r := role)).r AS role
       FROM users WHERE email IS NOT NULL GROUP BY 1, 2),
 j AS (SELECT a.seq, (a.email IS NULL OR a.email = '' OR a.password IS NULL OR a.password = '')
              AS missing, u.user_id, u.role
@@ -96,7 +96,8 @@ def first_user_per_email(spark: SparkSession, root: str) -> DataFrame:
 
 
 FIRST_USER_PER_EMAIL_SQL = """
-SELECT lower(email) AS email_key, min(user_id) AS user_id, arg_min(role, user_id) AS role,
+SELECT lower(email) AS email_key, min(user_id) AS user_id,
+       min(struct_pack(u := user_id, n := role IS NULL, r := role)).r AS role,
        count(*) AS accounts
 FROM users WHERE email IS NOT NULL GROUP BY lower(email)
 """

@@ -148,7 +148,7 @@ USER_LOGIN_ACTIVITY_SQL = f"""
 SELECT user_id, count(*) AS logins,
        count(DISTINCT session_id || ':' || CAST(session_no AS VARCHAR)) AS sessions,
        min(ts) AS first_login, max(ts) AS last_login,
-       list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)) AS roles
+       coalesce(list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)), []) AS roles
 FROM ({SESSIONIZED_SQL}) s WHERE route = 'POST /login' AND user_id IS NOT NULL
 GROUP BY user_id
 """
