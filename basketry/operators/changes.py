@@ -193,6 +193,16 @@ def mutation_counts(results: DataFrame) -> DataFrame:
         F.sum("changed").cast("bigint").alias("changed"))
 
 
+def version_rows(states: DataFrame) -> DataFrame:
+    """The versions among ``states`` (see :func:`version_history`), still chunked,
+    without the links to the neighbouring versions."""
+    is_delete = F.col("op") == F.lit("delete")
+    keep = F.col("op").isin("base", "insert") | is_delete | _changed(states)
+    return states.filter(keep).select(
+        ordered.CHUNK, "product_id", F.col("seq").alias("from_seq"), is_delete.alias("deleted"),
+        *[F.when(~is_delete, F.col(f"_a_{f}.v")).alias(f) for f in VALUE_FIELDS])
+
+
 def version_history(states: DataFrame) -> DataFrame:
     """Every state each product passed through: product_id, from_seq, to_seq, deleted, values.
 
@@ -202,11 +212,7 @@ def version_history(states: DataFrame) -> DataFrame:
     still in chunk order and the next/previous version come from a second
     scan over the same chunks. ``_prev`` holds the previous version's price.
     """
-    is_delete = F.col("op") == F.lit("delete")
-    keep = F.col("op").isin("base", "insert") | is_delete | _changed(states)
-    versions = states.filter(keep).select(
-        ordered.CHUNK, "product_id", F.col("seq").alias("from_seq"), is_delete.alias("deleted"),
-        *[F.when(~is_delete, F.col(f"_a_{f}.v")).alias(f) for f in VALUE_FIELDS])
+    versions = version_rows(states)
     keys, order = ["product_id"], ["from_seq"]
     ch = ordered.scan(versions, keys, order, leads={"to_seq": "from_seq"},
                       lags={"_prev": F.struct(F.col("price").alias("price"))})

@@ -189,5 +189,35 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
                 partitions: int | None = None) -> DataFrame:
     """``row_number()`` within ``keys`` by ``order``, balanced under skewed keys."""
+    if not keys:
+        return global_row_numbers(df, order, name, partitions)
     chunked = chunk(df, keys, order, partitions)
     return unchunk(scan(chunked, keys, order, row_number=name))
+
+
+def global_row_numbers(df: DataFrame, order: Sequence[str], name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Consecutive numbers 1..n over the whole frame in ``order``, without one big task.
+
+    The rows are range-partitioned and sorted within each partition; a row's
+    number is the count of rows in earlier partitions plus its position in
+    its own. The per-partition counts have one row per partition, so joining
+    them back is a broadcast of a bounded table.
+    """
+    spark = df.sparkSession
+    n = partitions or default_partitions(spark)
+    ranged = (df.repartitionByRange(n, *[F.col(o) for o in order])
+                .sortWithinPartitions(*order)
+                .withColumn(CHUNK, F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    counts = ranged.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(
+        CHUNK, F.coalesce(F.sum("_rows").over(
+            Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_offset"))
+    # The position counter restarts in every partition: (partition << 33) + index.
+    local = F.col("_pos") - F.shiftleft(F.col(CHUNK).cast("bigint"), 33)
+    numbered = ranged.join(F.broadcast(offsets), CHUNK)
+    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("int")) \
+                   .drop(CHUNK, "_pos", "_offset")

@@ -31,10 +31,11 @@ class Replay:
 
     def __init__(self, products: DataFrame, commands: DataFrame):
         self.products = products
-        self.commands = commands
+        # The command log feeds several branches (inserts, deletes, the rest).
+        self.commands = commands.persist()
         # Reused by every output; persisted so it is computed once. A lost
         # block is recomputed from checkpointed chunks, so it comes out the same.
-        self.classified = changes.classify(products, commands).persist()
+        self.classified = changes.classify(products, self.commands).persist()
         self._states: DataFrame | None = None
         self._versions: DataFrame | None = None
 
@@ -53,6 +54,10 @@ class Replay:
     def results(self) -> DataFrame:
         return changes.change_results(self.classified, self.states())
 
+    def version_rows(self) -> DataFrame:
+        """Versions without their to_seq links: enough for as-of lookups."""
+        return changes.version_rows(self.states())
+
     def versions(self) -> DataFrame:
         if self._versions is None:
             self._versions = changes.version_history(self.states())
@@ -65,7 +70,8 @@ def write_product_changes(spark: SparkSession, root: str, out: str) -> dict[str,
     replay = Replay.of(spark, root)
     versions = replay.versions().drop("_prev")
     return {
-        "products": write_table(replay.final(), f"{out}/products", sort_by=["product_id"]),
+        "products": write_table(replay.final().sortWithinPartitions("product_id"),
+                                f"{out}/products"),
         "results": write_table(replay.results(), f"{out}/change_results"),
         "versions": write_table(versions, f"{out}/product_versions"),
     }
@@ -189,7 +195,7 @@ WHERE from_seq <> 0 AND NOT deleted AND prev_seq IS NOT NULL
 
 def catalog_as_of(spark: SparkSession, root: str, at_seq: int = AT_SEQ) -> DataFrame:
     """The catalogue as it stood at a point of the command log."""
-    return changes.catalog_as_of(Replay.of(spark, root).versions(), at_seq)
+    return changes.catalog_as_of(Replay.of(spark, root).version_rows(), at_seq)
 
 
 CATALOG_AS_OF_SQL = REPLAY_SQL + f"""
@@ -316,7 +322,7 @@ def _asof_adds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     replay = Replay.of(spark, root)
     adds = carts.dedupe_by_seq(read_table(spark, root, "cart_adds")).select(
         "seq", "session_id", "product_id", "quantity_raw")
-    return adds, asof.state_before(adds, replay.versions())
+    return adds, asof.state_before(adds, replay.version_rows())
 
 
 def price_cart_adds_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +378,7 @@ def stale_cart_prices(spark: SparkSession, root: str) -> DataFrame:
     replay = Replay.of(spark, root)
     adds = carts.dedupe_by_seq(read_table(spark, root, "cart_adds")).select(
         "seq", "session_id", "product_id", "quantity_raw")
-    lines = asof.accepted(asof.state_before(adds, replay.versions()))
+    lines = asof.accepted(asof.state_before(adds, replay.version_rows()))
     now = replay.final().select("product_id", F.col("price").alias("price_now"),
                                 F.lit(True).alias("_live"))
     joined = lines.join(now, "product_id", "left")
@@ -397,7 +403,7 @@ def replay_carts_asof(spark: SparkSession, root: str) -> DataFrame:
     sess = sessions.sessionize(read_table(spark, root, "session_events"))
     adds = sessions.allowed_adds(sess).select("seq", "session_id", "session_no", "product_id",
                                               "quantity_raw")
-    lines = asof.accepted(asof.state_before(adds, replay.versions())).select(
+    lines = asof.accepted(asof.state_before(adds, replay.version_rows())).select(
         "session_id", "session_no", "price", fx.cart_quantity("quantity_raw").alias("quantity"))
     return sessions.replay_carts(sess, lines)
 

@@ -33,7 +33,7 @@ def test_scan_matches_windows(spark, skewed, parts):
         F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("fb"),
         F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("fu"),
         F.row_number().over(w).alias("rn"))
-    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    assert sorted(got.collect(), key=repr) == sorted(expected.select(*got.columns).collect(), key=repr)
 
 
 def test_row_numbers_without_keys(spark, skewed):
