@@ -90,6 +90,17 @@ def _first_account() -> Column:
                     F.struct("user_id", F.col("role").isNull(), "role"))
 
 
+def self_registered_admins(registrations: DataFrame) -> DataFrame:
+    """Accepted sign-up forms whose chosen role is exactly 'admin'.
+
+    The sign-up form lets anyone pick the administrator role and the server
+    accepts it; these are the grants to review.
+    """
+    forms = registration_status(registrations.dropDuplicates(["seq"]))
+    return forms.filter((F.col("status") == F.lit("ok")) & (F.col("role") == F.lit("admin"))) \
+                .select("seq", "username", "email", "role")
+
+
 def first_user_per_email(users: DataFrame) -> DataFrame:
     """Per lower-cased email: the smallest user_id, its role, and how many accounts share it."""
     keyed = users.filter(F.col("email").isNotNull())

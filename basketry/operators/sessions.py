@@ -203,6 +203,14 @@ def user_login_activity(sessionized: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("role")).alias("roles"))
 
 
+def refused_anonymous_adds(sessionized: DataFrame) -> DataFrame:
+    """Add-to-cart requests refused because nobody was logged in to the session."""
+    refused = sessionized.filter((F.col("route") == F.lit(ADD_TO_CART)) &
+                                 F.col("session_user_id").isNull())
+    return refused.select("seq", "session_id", "session_no", "ts", "product_id",
+                          fx.cart_quantity("quantity_raw").alias("quantity"))
+
+
 def allowed_adds(sessionized: DataFrame) -> DataFrame:
     """Add-to-cart requests made with a logged-in session user (others are refused)."""
     return sessionized.filter((F.col("route") == F.lit(ADD_TO_CART)) &

@@ -128,3 +128,12 @@ SELECT lower(a.email) AS email_key, count(*) AS failures, min(a.seq) AS first_se
        lower(a.email) IN (SELECT lower(email) FROM users WHERE email IS NOT NULL) AS known
 FROM m JOIN a ON m.seq = a.seq WHERE m.status = 'invalid' GROUP BY lower(a.email)
 """
+
+
+def self_registered_admins(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted sign-ups that chose the administrator role for themselves."""
+    return accounts.self_registered_admins(read_table(spark, root, "registrations"))
+
+
+SELF_REGISTERED_ADMINS_SQL = (f"SELECT seq, username, email, role FROM {FORMS_SQL} f "
+                              f"WHERE {STATUS_SQL} = 'ok' AND role = 'admin'")

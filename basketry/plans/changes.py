@@ -400,7 +400,7 @@ WHERE f.product_id IS NULL OR l.price IS DISTINCT FROM f.price
 def replay_carts_asof(spark: SparkSession, root: str) -> DataFrame:
     """Carts rebuilt from the request log, each item priced as it stood when added."""
     replay = Replay.of(spark, root)
-    sess = sessions.sessionize(read_table(spark, root, "session_events"))
+    sess = sessions.sessionize(read_table(spark, root, "session_events")).persist()
     adds = sessions.allowed_adds(sess).select("seq", "session_id", "session_no", "product_id",
                                               "quantity_raw")
     lines = asof.accepted(asof.state_before(adds, replay.version_rows())).select(

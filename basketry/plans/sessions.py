@@ -180,7 +180,9 @@ DEDUPLICATE_REQUEST_LOG_SQL = "SELECT DISTINCT * FROM session_events"
 
 
 def _replay(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    sess = _sessionized(spark, root)
+    # Every session and the priced adds both come from the sessionized log:
+    # persist it so the ordered scan runs once.
+    sess = _sessionized(spark, root).persist()
     priced = sessions.price_session_adds(sessions.allowed_adds(sess),
                                          read_table(spark, root, "products"))
     return sess, priced
@@ -240,3 +242,15 @@ SELECT session_id, session_no,
                         line_total := line_total) ORDER BY line_no) AS lines
 FROM ({REPLAY_LINES_SQL}) l GROUP BY session_id, session_no
 """
+
+
+def refused_anonymous_adds(spark: SparkSession, root: str) -> DataFrame:
+    """Add-to-cart requests the login guard refused because no user was logged in."""
+    return sessions.refused_anonymous_adds(_sessionized(spark, root))
+
+
+REFUSED_ANONYMOUS_ADDS_SQL = f"""
+SELECT seq, session_id, session_no, ts, product_id, {QUANTITY_SQL} AS quantity
+FROM ({SESSIONIZED_SQL}) s
+WHERE route = 'POST /add-to-cart/:id' AND session_user_id IS NULL
+"""
