@@ -63,6 +63,24 @@ def rejected_cart_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
     return missing.unionByName(unknown)
 
 
+def judge_cart_adds(adds: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(priced, rejected) from one pass: deduplicate, then one left join to the catalogue.
+
+    The joined adds are persisted so both outputs share the deduplication
+    shuffle and the join.
+    """
+    a = dedupe_by_seq(adds).select("seq", "session_id", "product_id", "quantity_raw")
+    cat = _catalogue_copy(products).withColumn("_found", F.lit(True))
+    joined = a.join(cat, "product_id", "left").persist()
+    priced = joined.filter(F.col("_found")).select(
+        "seq", "session_id", "product_id", *PRODUCT_COPY,
+        fx.cart_quantity("quantity_raw").alias("quantity"))
+    reason = F.when(F.col("product_id").isNull(), F.lit("missing_id")).otherwise(F.lit("not_found"))
+    rejected = joined.filter(F.col("_found").isNull()).select(
+        "seq", "session_id", "product_id", reason.alias("reason"))
+    return priced, rejected
+
+
 def cart_lines(priced: DataFrame, cart_keys: list[str] | None = None,
                order: list[str] | None = None) -> DataFrame:
     """Number each cart's lines 1, 2, ... in arrival order and add ``line_total``.

@@ -221,3 +221,16 @@ def global_row_numbers(df: DataFrame, order: Sequence[str], name: str,
     numbered = ranged.join(F.broadcast(offsets), CHUNK)
     return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("int")) \
                    .drop(CHUNK, "_pos", "_offset")
+
+
+def first_match(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the first by ``order`` (ties broken by the remaining columns).
+
+    An aggregation (``min_by`` of the whole row) rather than a ranked window,
+    so Spark combines it map-side and a key holding many rows costs no more
+    than any other.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    rank = F.struct(*[F.col(o) for o in order], *[F.col(c) for c in rest if c not in order])
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), rank).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)

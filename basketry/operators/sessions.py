@@ -65,13 +65,16 @@ def sessionize(events: DataFrame, ttl: str | dt.timedelta = DEFAULT_TTL,
     """
     limit = F.lit(ttl_micros(ttl))
     keys, part = KEYS, ordered.CHUNK
-    ch = ordered.chunk(events, keys, ORDER, partitions)
+    # Drop repeated deliveries first: the aggregation behind dropDuplicates
+    # combines copies map-side, whereas copies share their range key and would
+    # all land in one chunk.
+    ch = ordered.chunk(events.dropDuplicates(["seq"]), keys, ORDER, partitions)
     wl = Window.partitionBy(part, *keys).orderBy(*ORDER)
     upto = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = wl.rowsBetween(Window.unboundedPreceding, -1)
     at = F.struct("ts", "seq")
 
-    # Copies of an event are identical and sort next to each other: mark them.
+    # Any copy left would sort next to its original: mark it all the same.
     local = ch.select("*", F.lag("seq").over(wl).alias("_pseq"), F.lag("ts").over(wl).alias("_pts"),
                       F.lag("route").over(wl).alias("_proute"))
     copy = F.col("_pseq").isNotNull() & (F.col("_pseq") == F.col("seq"))

@@ -86,8 +86,8 @@ CART_LINES_SQL = LINES_SQL
 def cart_summary_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(summary, rejected): per-cart totals and the refused adds with their reason."""
     adds, products = _inputs(spark, root)
-    priced = carts.price_cart_adds(adds, products)
-    return carts.cart_summary(priced), carts.rejected_cart_adds(adds, products)
+    priced, rejected = carts.judge_cart_adds(adds, products)
+    return carts.cart_summary(priced), rejected
 
 
 def write_cart_summary(spark: SparkSession, root: str, out: str) -> dict[str, str]:

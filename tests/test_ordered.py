@@ -45,3 +45,12 @@ def test_hot_key_is_spread_over_chunks(spark, skewed):
     ch = ordered.chunk(skewed, ["k"], ["t", "o"], 8)
     chunks = ch.filter(F.col("k") == "hot").select(ordered.CHUNK).distinct().count()
     assert chunks >= 3
+
+
+def test_first_match_picks_lowest_per_key(spark):
+    rows = [("a", 3, "x"), ("a", 1, "y"), ("a", 1, "b"), ("b", None, "n"), ("b", 2, "m"),
+            (None, 5, "z")]
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+    got = sorted(ordered.first_match(df, ["k"], ["o"]).collect(), key=repr)
+    # NULL order values sort first, as in an ascending sort; ties go to the smaller v.
+    assert [tuple(r) for r in got] == sorted([("a", 1, "b"), ("b", None, "n"), (None, 5, "z")], key=repr)
