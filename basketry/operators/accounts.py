@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry import functions as fx
 from basketry.operators import ordered
+from basketry.operators.deliveries import one_per_delivery
 
 FORM_FIELDS = ["username", "email", "password", "address", "contact", "role"]
 USER_COLUMNS = ["user_id", "username", "email", "password_hash", "address", "contact", "role"]
@@ -36,12 +37,12 @@ def registration_status(forms: DataFrame) -> DataFrame:
 
 def validate_registrations(registrations: DataFrame) -> DataFrame:
     """seq and status per submitted form (one row per seq)."""
-    return registration_status(registrations.dropDuplicates(["seq"])).select("seq", "status")
+    return registration_status(one_per_delivery(registrations)).select("seq", "status")
 
 
 def check_email_shapes(registrations: DataFrame) -> DataFrame:
     """seq, email and whether a browser's email field would accept it."""
-    forms = registrations.dropDuplicates(["seq"])
+    forms = one_per_delivery(registrations)
     return forms.select("seq", "email", fx.is_email("email").alias("valid_shape"))
 
 
@@ -69,7 +70,7 @@ def accepted_users(users: DataFrame, registrations: DataFrame,
     Accepted forms get ids after the largest existing id (or ``last_id``) in
     seq order and the password's hash; duplicate emails are allowed.
     """
-    forms = registration_status(registrations.dropDuplicates(["seq"]))
+    forms = registration_status(one_per_delivery(registrations))
     accepted = forms.filter(F.col("status") == F.lit("ok"))
     accepted = accepted.select("seq", *[c for c in FORM_FIELDS if c != "password"],
                                fx.password_hash("password").alias("password_hash"))
@@ -96,7 +97,7 @@ def self_registered_admins(registrations: DataFrame) -> DataFrame:
     The sign-up form lets anyone pick the administrator role and the server
     accepts it; these are the grants to review.
     """
-    forms = registration_status(registrations.dropDuplicates(["seq"]))
+    forms = registration_status(one_per_delivery(registrations))
     return forms.filter((F.col("status") == F.lit("ok")) & (F.col("role") == F.lit("admin"))) \
                 .select("seq", "username", "email", "role")
 
@@ -130,7 +131,7 @@ def match_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
                      .groupBy(fx.text_key("email").alias("_email"),
                               F.col("password_hash").alias("_hash"))
                      .agg(_first_account().alias("_u")))
-    tries = attempts.dropDuplicates(["seq"]).select(
+    tries = one_per_delivery(attempts).select(
         "seq", (fx.is_blank("email") | fx.is_blank("password")).alias("_missing"),
         fx.text_key("email").alias("_email"), fx.password_hash("password").alias("_hash"))
     joined = tries.join(accounts, ["_email", "_hash"], "left")
@@ -147,7 +148,7 @@ def match_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
 def failed_logins_per_email(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Invalid login attempts per lower-cased email, and whether an account has it."""
     judged = match_logins(attempts, users).filter(F.col("status") == F.lit("invalid"))
-    emails = attempts.dropDuplicates(["seq"]).select("seq", "email")
+    emails = one_per_delivery(attempts).select("seq", "email")
     failed = judged.select("seq").join(emails, "seq")
     per_email = failed.groupBy(fx.text_key("email").alias("email_key")).agg(
         F.count(F.lit(1)).alias("failures"), F.min("seq").alias("first_seq"),

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from basketry import functions as fx
 from basketry.operators import ordered
+from basketry.operators.deliveries import one_per_delivery
 
 PRODUCT_COPY = ["product_name", "price", "image"]
 
 
 def dedupe_by_seq(df: DataFrame) -> DataFrame:
     """One row per ``seq``; rows sharing a seq are the same record delivered twice."""
-    return df.dropDuplicates(["seq"])
+    return one_per_delivery(df)
 
 
 def parse_cart_quantities(adds: DataFrame) -> DataFrame:

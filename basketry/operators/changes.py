@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from basketry import functions as fx
 from basketry.operators import ordered
 from basketry.operators.accounts import next_ids
+from basketry.operators.deliveries import one_per_delivery
 
 VALUE_FIELDS = ["product_name", "quantity", "price", "category", "image"]
 UPDATE_FIELDS = ["product_name", "quantity", "price", "image"]
@@ -39,7 +40,7 @@ BASE_SEQ = 0
 
 
 def distinct_commands(changes: DataFrame) -> DataFrame:
-    return changes.dropDuplicates(["seq"])
+    return one_per_delivery(changes)
 
 
 def _sets_column(op: Column, set_fields: Column) -> Column:

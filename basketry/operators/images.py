@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.deliveries import one_per_delivery
+
 FILE_COLUMNS = ["path", "modificationTime", "length", "content"]
 
 
@@ -21,7 +23,7 @@ def file_name(path: Column | str = "path") -> Column:
 
 def distinct_files(files: DataFrame) -> DataFrame:
     """One row per path (a path listed twice is the same file), with its file_name."""
-    return files.dropDuplicates(["path"]).withColumn("file_name", file_name())
+    return one_per_delivery(files, "path").withColumn("file_name", file_name())
 
 
 def ingest_images(files: DataFrame) -> DataFrame:

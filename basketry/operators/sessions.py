@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from basketry import functions as fx
 from basketry.operators import carts, ordered
 from basketry.operators.joins import broadcast_if_small
+from basketry.operators.deliveries import one_per_delivery
 
 LOGIN = "POST /login"
 LOGOUT = "GET /logout"
@@ -65,10 +66,10 @@ def sessionize(events: DataFrame, ttl: str | dt.timedelta = DEFAULT_TTL,
     """
     limit = F.lit(ttl_micros(ttl))
     keys, part = KEYS, ordered.CHUNK
-    # Drop repeated deliveries first: the aggregation behind dropDuplicates
-    # combines copies map-side, whereas copies share their range key and would
+    # Drop repeated deliveries first: the aggregation behind it combines
+    # copies map-side, whereas copies share their range key and would
     # all land in one chunk.
-    ch = ordered.chunk(events.dropDuplicates(["seq"]), keys, ORDER, partitions)
+    ch = ordered.chunk(one_per_delivery(events), keys, ORDER, partitions)
     wl = Window.partitionBy(part, *keys).orderBy(*ORDER)
     upto = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = wl.rowsBetween(Window.unboundedPreceding, -1)
@@ -174,7 +175,7 @@ def unguarded_product_writes(authorized: DataFrame) -> DataFrame:
 
 
 def landing_routes(events: DataFrame) -> DataFrame:
-    logins = events.filter(is_successful_login()).dropDuplicates(["seq"])
+    logins = one_per_delivery(events.filter(is_successful_login()))
     return logins.select("seq", "user_id", "role", fx.landing_page("role").alias("landing"))
 
 

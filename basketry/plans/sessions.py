@@ -11,6 +11,7 @@ from basketry.operators import sessions
 from basketry.plans.carts import QUANTITY_SQL
 from basketry.session import scratch_path
 from basketry.sources import read_table, write_table
+from basketry.operators.deliveries import one_per_delivery
 
 
 def _sessionized(spark: SparkSession, root: str, ttl: str = sessions.DEFAULT_TTL) -> DataFrame:
@@ -157,7 +158,7 @@ GROUP BY user_id
 def deduplicate_request_log_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(log with one row per seq, one-row report of how many repeated rows were removed)."""
     events = read_table(spark, root, "session_events")
-    clean = events.dropDuplicates(["seq"])
+    clean = one_per_delivery(events)
     report = (events.groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
                     .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")
                          .alias("removed_rows")))

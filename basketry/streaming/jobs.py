@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from basketry import functions as fx
 from basketry.operators import accounts, carts, changes, images, sessions
+from basketry.operators.deliveries import one_per_delivery
 from basketry.operators.joins import broadcast_if_small
 from basketry.sources import schemas
 from basketry.streaming import common, session_state
@@ -80,7 +81,7 @@ def stream_cart_summary(spark: SparkSession, source: StreamSource, products: Dat
     its refused adds under ``out/rejected``; the current totals are the sum of
     the increments.
     """
-    adds = source.read(spark, schemas.CART_ADDS).dropDuplicates(["seq"])
+    adds = one_per_delivery(source.read(spark, schemas.CART_ADDS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         priced = carts.price_cart_adds(batch, products)
@@ -120,7 +121,7 @@ def stream_ingest_images(spark: SparkSession, source: StreamSource, out: str) ->
     per-name count of new paths adds up to the copies; the latest upload of a
     name wins even when an older one arrives later.
     """
-    files = source.read(spark, schemas.IMAGE_FILES).dropDuplicates(["path"])
+    files = one_per_delivery(source.read(spark, schemas.IMAGE_FILES), "path")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         images.ingest_images(batch).write.mode("overwrite").parquet(
@@ -156,7 +157,7 @@ def stream_product_changes(spark: SparkSession, source: StreamSource, products:
     the last id handed out, which the manifest carries across batches and
     restarts. Commands must arrive in seq order across batches.
     """
-    commands = source.read(spark, schemas.PRODUCT_CHANGES).dropDuplicates(["seq"])
+    commands = one_per_delivery(source.read(spark, schemas.PRODUCT_CHANGES))
     start_last = products.select(F.coalesce(F.max("product_id"), F.lit(0)).cast("bigint")).first()[0]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -196,7 +197,7 @@ def stream_register_users(spark: SparkSession, source: StreamSource, users: Data
     id in the manifest. The user table is the starting table plus all
     added batches.
     """
-    forms = source.read(spark, schemas.REGISTRATIONS).dropDuplicates(["seq"])
+    forms = one_per_delivery(source.read(spark, schemas.REGISTRATIONS))
     start_last = users.select(F.coalesce(F.max("user_id"), F.lit(0)).cast("bigint")).first()[0]
 
     def write(batch: DataFrame, batch_id: int) -> None:
