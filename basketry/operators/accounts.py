@@ -122,7 +122,7 @@ def duplicate_email_accounts(users: DataFrame) -> DataFrame:
 
 
 def match_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
-    """Judge each login attempt: 'missing_field', 'invalid' or 'ok' with the account.
+    """Check each login attempt: 'missing_field', 'invalid' or 'ok' with the account.
 
     Credentials match on (lower-cased email, SHA-1 of the password). When
     several accounts match, the smallest user_id wins.
@@ -147,9 +147,9 @@ def match_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
 
 def failed_logins_per_email(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Invalid login attempts per lower-cased email, and whether an account has it."""
-    judged = match_logins(attempts, users).filter(F.col("status") == F.lit("invalid"))
+    failed_checks = match_logins(attempts, users).filter(F.col("status") == F.lit("invalid"))
     emails = one_per_delivery(attempts).select("seq", "email")
-    failed = judged.select("seq").join(emails, "seq")
+    failed = failed_checks.select("seq").join(emails, "seq")
     per_email = failed.groupBy(fx.text_key("email").alias("email_key")).agg(
         F.count(F.lit(1)).alias("failures"), F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"))

@@ -64,7 +64,7 @@ def rejected_cart_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
     return missing.unionByName(unknown)
 
 
-def judge_cart_adds(adds: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_cart_adds(adds: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(priced, rejected) from one pass: deduplicate, then one left join to the catalogue.
 
     The joined adds are persisted so both outputs share the deduplication

@@ -101,7 +101,7 @@ def classify(products: DataFrame, commands: DataFrame,
     spans = live_intervals(created, cmds)
     ids = created.filter(F.col("op") == F.lit("insert")).select("seq", F.col("product_id").alias("_new_id"))
     others = cmds.filter(F.col("op") != F.lit("insert"))
-    judged = others.join(spans, "product_id", "left")
+    labelled = others.join(spans, "product_id", "left")
     seq, born, gone = F.col("seq"), F.col("created_seq"), F.col("deleted_seq")
     is_delete = F.col("op") == F.lit("delete")
     live = born.isNotNull() & (seq > born) & (
@@ -111,7 +111,7 @@ def classify(products: DataFrame, commands: DataFrame,
               .when((F.col("op") == F.lit("patch")) & (F.size(sets) == 0), F.lit("empty_patch"))
               .when(~live | F.col("product_id").isNull(), F.lit("not_found"))
               .otherwise(F.lit("ok")))
-    judged = judged.select("seq", "op", "product_id", *VALUE_FIELDS,
+    labelled = labelled.select("seq", "op", "product_id", *VALUE_FIELDS,
                            F.when(is_delete, F.array().cast("array<string>"))
                             .otherwise(sets).alias("sets"),
                            status.alias("status"))
@@ -120,7 +120,7 @@ def classify(products: DataFrame, commands: DataFrame,
                    .select("seq", "op", F.col("_new_id").alias("product_id"), *VALUE_FIELDS,
                            F.array(*[F.lit(f) for f in VALUE_FIELDS]).alias("sets"),
                            F.lit("ok").alias("status")))
-    return judged.unionByName(inserts)
+    return labelled.unionByName(inserts)
 
 
 def _applied(products: DataFrame, classified: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ CART_LINES_SQL = LINES_SQL
 def cart_summary_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(summary, rejected): per-cart totals and the refused adds with their reason."""
     adds, products = _inputs(spark, root)
-    priced, rejected = carts.judge_cart_adds(adds, products)
+    priced, rejected = carts.split_cart_adds(adds, products)
     return carts.cart_summary(priced), rejected
 
 

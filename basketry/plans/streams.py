@@ -45,7 +45,7 @@ STREAM_CART_SUMMARY_SQL = cart_plans.CART_SUMMARY_SQL
 
 
 def stream_login_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Login attempts judged as they arrive."""
+    """Login attempts checked as they arrive."""
     return jobs.stream_login_matches(spark, _source(root, "login_attempts"),
                                      read_table(spark, root, "users"),
                                      scratch_path(spark, "stream-logins"))

@@ -42,7 +42,7 @@ class StreamSource:
                                   max_files_per_trigger=self.max_files_per_trigger)
 
 
-# ---- Stateless streams: each row is judged on its own against a fixed table.
+# ---- Stateless streams: each row is checked on its own against a fixed table.
 
 def stream_price_cart_adds(spark: SparkSession, source: StreamSource, products: DataFrame,
                            out: str) -> DataFrame:
@@ -56,12 +56,12 @@ def stream_price_cart_adds(spark: SparkSession, source: StreamSource, products:
 
 def stream_login_matches(spark: SparkSession, source: StreamSource, users: DataFrame,
                          out: str) -> DataFrame:
-    """Judge login attempts as they arrive; appends outcomes to ``out/logins``."""
+    """Check login attempts as they arrive; appends outcomes to ``out/logins``."""
     attempts = source.read(spark, schemas.LOGIN_ATTEMPTS)
-    judged = accounts.match_logins(attempts, users)
-    common.run_to_end(judged.writeStream.format("parquet").outputMode("append"),
+    checked = accounts.match_logins(attempts, users)
+    common.run_to_end(checked.writeStream.format("parquet").outputMode("append"),
                       f"{out}/_checkpoint", f"{out}/logins")
-    return spark.read.schema(judged.schema).parquet(f"{out}/logins")
+    return spark.read.schema(checked.schema).parquet(f"{out}/logins")
 
 
 # ---- Running totals and catalogues kept as changelogs.
@@ -254,7 +254,7 @@ def stream_session_events(spark: SparkSession, source: StreamSource, mode: str,
                           lateness: str = LATENESS) -> DataFrame:
     """Run the per-session state over the request log stream; see :mod:`session_state`.
 
-    mode 'sessions' numbers every event's session, 'access' judges every
+    mode 'sessions' numbers every event's session, 'access' decides every
     request, 'carts' emits one cart per numbered session when it ends (and
     provisional values until then). Results are read back from the changelog.
     """
