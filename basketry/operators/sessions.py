@@ -230,6 +230,15 @@ def price_session_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
                          fx.cart_quantity("quantity_raw").alias("quantity"))
 
 
+def cart_activity_by_day(priced: DataFrame) -> DataFrame:
+    """Accepted cart lines per calendar day (UTC) of the request: lines, carts, units, value."""
+    return priced.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("session_id", "session_no").alias("carts"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(fx.line_total("price", "quantity")).cast("decimal(38,2)").alias("value"))
+
+
 def replay_cart_lines(priced: DataFrame) -> DataFrame:
     """Number each session's cart lines in event order, with line totals."""
     numbered = ordered.row_numbers(priced, ["session_id", "session_no"], ORDER, "line_no")

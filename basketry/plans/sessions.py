@@ -255,3 +255,20 @@ SELECT seq, session_id, session_no, ts, product_id, {QUANTITY_SQL} AS quantity
 FROM ({SESSIONIZED_SQL}) s
 WHERE route = 'POST /add-to-cart/:id' AND session_user_id IS NULL
 """
+
+
+def cart_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted cart lines, carts, units and value per day of the request log."""
+    _, priced = _replay(spark, root)
+    return sessions.cart_activity_by_day(priced)
+
+
+CART_ACTIVITY_BY_DAY_SQL = f"""
+SELECT CAST(s.ts AS DATE) AS day, count(*) AS lines,
+       count(DISTINCT s.session_id || ':' || CAST(s.session_no AS VARCHAR)) AS carts,
+       CAST(sum({QUANTITY_SQL}) AS BIGINT) AS units,
+       CAST(sum(coalesce(p.price, 0) * {QUANTITY_SQL}) AS DECIMAL(38,2)) AS value
+FROM ({SESSIONIZED_SQL}) s JOIN products p ON s.product_id = p.product_id
+WHERE s.route = 'POST /add-to-cart/:id' AND s.session_user_id IS NOT NULL
+GROUP BY 1
+"""

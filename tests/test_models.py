@@ -24,6 +24,11 @@ def _rows(sql):
 def replay_model(root):
     products = _rows(f"SELECT * FROM '{root}/products.parquet'")
     commands = {r["seq"]: r for r in _rows(f"SELECT * FROM '{root}/product_changes.parquet'")}
+    return apply_log(products, commands)
+
+
+def apply_log(products, commands):
+    """Apply the commands one at a time, in seq order, to a dict of products."""
     table = {p["product_id"]: {f: p[f] for f in FIELDS} for p in products}
     last_id = max([p["product_id"] for p in products] or [0])
     results = {}
@@ -121,3 +126,46 @@ def test_sessions_match_sequential_model(spark, ttl):
         replayed = {(r.session_id, r.session_no): [r.item_count, r.total]
                     for r in sessions.replay_carts(spark, root).collect()}
         assert replayed == carts
+
+
+# ---- Generated command logs (made up for the test) against the same model.
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from basketry.operators import changes as change_ops
+from basketry.sources import schemas
+
+names = st.sampled_from([None, "", " pad ", "Milk", "milk"])
+prices = st.sampled_from([None, Decimal("0.00"), Decimal("1.50"), Decimal("2.00")])
+quantities = st.sampled_from([None, -1, 0, 5])
+texts = st.sampled_from([None, "", "a.png", "b.png"])
+fields = st.one_of(st.none(), st.lists(st.sampled_from(
+    ["product_name", "price", "category", "image", "quantity", "colour"]), max_size=4))
+command = st.tuples(st.sampled_from(["insert", "update", "patch", "delete"]),
+                    st.one_of(st.none(), st.integers(1, 12)), names, quantities, prices,
+                    texts, texts, texts, fields)
+product = st.tuples(names, quantities, prices, texts, texts)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(product, max_size=6), st.lists(command, min_size=1, max_size=25))
+def test_generated_logs_match_sequential_model(spark, catalogue, log):
+    products = [(i + 1, *p) for i, p in enumerate(catalogue)]
+    commands = []
+    for k, (op, pid, name, qty, price, cat, image, current, sets) in enumerate(log):
+        commands.append((10 * (k + 1), op, None if op == "insert" else pid, name, qty, price, cat,
+                         image, current if op == "update" else None,
+                         sets if op == "patch" else None))
+    commands.append(commands[0])  # a repeated delivery
+    prod_df = spark.createDataFrame(products, schemas.PRODUCTS)
+    cmd_df = change_ops.distinct_commands(spark.createDataFrame(commands, schemas.PRODUCT_CHANGES))
+    replay = changes.Replay(prod_df, cmd_df)
+    cols = ["seq", "op", "product_id", "product_name", "quantity", "price", "category", "image",
+            "current_image", "set_fields"]
+    table, results = apply_log([dict(zip(["product_id"] + FIELDS, p)) for p in products],
+                               {c[0]: dict(zip(cols, c)) for c in commands})
+    got = {r.product_id: {f: r[f] for f in FIELDS} for r in replay.final().collect()}
+    assert got == table
+    got_results = {r.seq: (r.status, r.affected, r.changed) for r in replay.results().collect()}
+    assert got_results == results
