@@ -3,22 +3,26 @@
 Sources are landing folders of Parquet files read with a declared schema;
 files are taken in arrival order, optionally a few per micro-batch.
 
-Two sink shapes are used:
-
-* **changelog** - every micro-batch's rows are written under
-  ``<path>/batch=<id>`` (overwritten if Spark replays the batch after a
-  failure). Readers keep, per key, the row of the highest batch; a ``live``
-  column set to false marks a key that no longer exists. This is an upsert
-  table built from append-only files, so a batch costs only its own rows.
-* **versions** - jobs that must publish a whole table per batch write
-  ``<path>/v=<id>`` and a one-row manifest entry under
-  ``<path>/_manifest/batch=<id>`` holding what the next batch needs (the
-  version written, the last id handed out). A replayed batch rebuilds its
-  version from the entries of earlier batches only, so it is idempotent.
+Sinks never delete or overwrite. Every attempt at writing micro-batch ``b``
+goes to a new folder ``<path>/batch=<b>/attempt=<id>``; Spark commits a
+folder's files only when the write succeeds, and a replayed batch (after a
+failure or restart) holds the same rows, so readers keep one committed attempt
+per batch. Two sink shapes are built on that:
+
+* **changelog** - each micro-batch writes its rows; readers keep, per key,
+  the row of the highest batch, and a ``live`` column set to false marks a
+  key that no longer exists. An upsert table built from append-only files,
+  so a batch costs only its own rows.
+* **versions** - jobs that publish a whole table per batch write it as one
+  batch folder and add a manifest entry (``<path>/_manifest``) holding what
+  the next batch needs: the folder of the version written, the last id
+  handed out. A replayed batch rebuilds its version from the entries of
+  earlier batches only, so it is idempotent.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *,
@@ -49,21 +54,36 @@ def run_to_end(writer, checkpoint: str, path: str | None = None) -> None:
         raise query.exception()
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one attempt of micro-batch ``batch_id`` under ``path``; returns its folder."""
+    folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All committed micro-batches under ``path``, one attempt per batch, with ``batch``."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
+                                         T.StructField(ATTEMPT, T.StringType())])
+    try:
+        rows = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType(schema.fields + [full[BATCH]]))
+    chosen = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return rows.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each micro-batch's rows under ``batch=<id>``."""
+    """foreachBatch function appending each micro-batch's rows to a changelog."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        write_batch(batch, path, batch_id)
     return write
 
 
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
                    schema: T.StructType, live: str | None = None) -> DataFrame:
     """The latest row per key across all batches of a changelog (see module doc)."""
-    try:
-        log = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])) \
-                   .parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    log = read_batches(spark, path, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
@@ -76,11 +96,7 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
 def read_manifest(spark: SparkSession, path: str, before_batch: int,
                   schema: T.StructType) -> dict | None:
     """The manifest entry of the latest batch before ``before_batch``, or None."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    try:
-        entries = spark.read.schema(full).parquet(f"{path}/_manifest")
-    except AnalysisException:
-        return None
+    entries = read_batches(spark, f"{path}/_manifest", schema)
     row = (entries.filter(F.col(BATCH) < F.lit(before_batch))
                   .orderBy(F.col(BATCH).desc()).limit(1).collect())
     return row[0].asDict() if row else None
@@ -88,5 +104,4 @@ def read_manifest(spark: SparkSession, path: str, before_batch: int,
 
 def write_manifest(spark: SparkSession, path: str, batch_id: int, entry: dict,
                    schema: T.StructType) -> None:
-    spark.createDataFrame([entry], schema).write.mode("overwrite").parquet(
-        f"{path}/_manifest/{BATCH}={batch_id}")
+    write_batch(spark.createDataFrame([entry], schema).coalesce(1), f"{path}/_manifest", batch_id)

@@ -84,18 +84,17 @@ def stream_cart_summary(spark: SparkSession, source: StreamSource, products: Dat
     adds = one_per_delivery(source.read(spark, schemas.CART_ADDS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        priced = carts.price_cart_adds(batch, products)
+        priced, rejected = carts.split_cart_adds(batch, products)
         partial = carts.cart_summary(priced).select("session_id", "item_count", "subtotal")
-        partial.write.mode("overwrite").parquet(f"{out}/totals/{common.BATCH}={batch_id}")
-        rejected = carts.rejected_cart_adds(batch, products)
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected/{common.BATCH}={batch_id}")
+        common.write_batch(partial, f"{out}/totals", batch_id)
+        common.write_batch(rejected, f"{out}/rejected", batch_id)
 
     common.run_to_end(adds.writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return read_cart_totals(spark, f"{out}/totals")
 
 
 def read_cart_totals(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema(CART_PARTIALS).parquet(path)
+    parts = common.read_batches(spark, path, CART_PARTIALS)
     summed = parts.groupBy("session_id").agg(
         F.sum("item_count").cast("bigint").alias("item_count"),
         F.sum("subtotal").cast("decimal(38,2)").alias("subtotal"))
@@ -124,15 +123,14 @@ def stream_ingest_images(spark: SparkSession, source: StreamSource, out: str) ->
     files = one_per_delivery(source.read(spark, schemas.IMAGE_FILES), "path")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        images.ingest_images(batch).write.mode("overwrite").parquet(
-            f"{out}/catalogue/{common.BATCH}={batch_id}")
+        common.write_batch(images.ingest_images(batch), f"{out}/catalogue", batch_id)
 
     common.run_to_end(files.writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return read_image_catalogue(spark, f"{out}/catalogue")
 
 
 def read_image_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema(IMAGE_PARTIALS).parquet(path)
+    parts = common.read_batches(spark, path, IMAGE_PARTIALS)
     cols = ["path", "modificationTime", "length", "content"]
     best = parts.groupBy("file_name").agg(
         F.max_by(F.struct(*cols), F.struct("modificationTime", "path")).alias("f"),
@@ -143,7 +141,7 @@ def read_image_catalogue(spark: SparkSession, path: str) -> DataFrame:
 # ---- Tables published as a new version per micro-batch.
 
 PRODUCT_MANIFEST = T.StructType([
-    T.StructField("version", T.LongType()),
+    T.StructField("version", T.StringType()),
     T.StructField("last_id", T.LongType()),
 ])
 
@@ -153,7 +151,8 @@ def stream_product_changes(spark: SparkSession, source: StreamSource, products:
     """Keep the product table current from a stream of product commands.
 
     Micro-batch ``b`` applies its commands (in seq order) to the version left
-    by the previous batch and writes ``out/v=<b>``; insert ids continue from
+    by the previous batch and writes a new version under ``out/versions``; the
+    manifest names it. Insert ids continue from
     the last id handed out, which the manifest carries across batches and
     restarts. Commands must arrive in seq order across batches.
     """
@@ -165,15 +164,15 @@ def stream_product_changes(spark: SparkSession, source: StreamSource, products:
         if prev is None:
             current, last_id = products, start_last
         else:
-            current = spark.read.schema(schemas.PRODUCTS).parquet(f"{out}/v={prev['version']}")
+            current = spark.read.schema(schemas.PRODUCTS).parquet(prev["version"])
             last_id = prev["last_id"]
         classified = changes.classify(current, batch, last_id).persist()
         inserted = classified.filter(F.col("op") == F.lit("insert"))
         new_last = inserted.select(F.max("product_id")).first()[0]
         final = changes.final_products(current, classified)
-        final.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        version = common.write_batch(final, f"{out}/versions", batch_id)
         common.write_manifest(spark, out, batch_id,
-                              {"version": batch_id,
+                              {"version": version,
                                "last_id": last_id if new_last is None else new_last},
                               PRODUCT_MANIFEST)
         classified.unpersist()
@@ -182,7 +181,7 @@ def stream_product_changes(spark: SparkSession, source: StreamSource, products:
     latest = common.read_manifest(spark, out, 1 << 62, PRODUCT_MANIFEST)
     if latest is None:
         return products
-    return spark.read.schema(schemas.PRODUCTS).parquet(f"{out}/v={latest['version']}")
+    return spark.read.schema(schemas.PRODUCTS).parquet(latest["version"])
 
 
 USER_MANIFEST = T.StructType([T.StructField("last_id", T.LongType())])
@@ -192,8 +191,8 @@ def stream_register_users(spark: SparkSession, source: StreamSource, users: Data
                           out: str) -> DataFrame:
     """Append accepted sign-up forms to the user table as they arrive.
 
-    Batch ``b`` writes its new users under ``out/added/batch=<b>`` and every
-    form's status under ``out/status/batch=<b>``; ids continue from the last
+    Batch ``b`` writes its new users under ``out/added`` and every form's
+    status under ``out/status``; ids continue from the last
     id in the manifest. The user table is the starting table plus all
     added batches.
     """
@@ -205,26 +204,17 @@ def stream_register_users(spark: SparkSession, source: StreamSource, users: Data
         last_id = start_last if prev is None else prev["last_id"]
         new, status = accounts.accepted_users(users, batch, last_id)
         new = new.persist()
-        new.write.mode("overwrite").parquet(f"{out}/added/{common.BATCH}={batch_id}")
-        status.write.mode("overwrite").parquet(f"{out}/status/{common.BATCH}={batch_id}")
+        common.write_batch(new, f"{out}/added", batch_id)
+        common.write_batch(status, f"{out}/status", batch_id)
         top = new.select(F.max("user_id")).first()[0]
         common.write_manifest(spark, out, batch_id,
                               {"last_id": last_id if top is None else top}, USER_MANIFEST)
         new.unpersist()
 
     common.run_to_end(forms.writeStream.foreachBatch(write), f"{out}/_checkpoint")
-    added = spark.read.schema(schemas.USERS).parquet(f"{out}/added") \
-        if _exists(spark, f"{out}/added") else None
+    added = common.read_batches(spark, f"{out}/added", schemas.USERS)
     base = users.select(*accounts.USER_COLUMNS)
-    return base if added is None else base.unionByName(added.select(*accounts.USER_COLUMNS))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return base.unionByName(added.select(*accounts.USER_COLUMNS))
 
 
 # ---- Per-session state over the request log.
