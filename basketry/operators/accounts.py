@@ -121,19 +121,22 @@ def duplicate_email_accounts(users: DataFrame) -> DataFrame:
     return grouped.filter(F.col("accounts") >= 2)
 
 
-def match_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
+def match_logins(attempts: DataFrame, users: DataFrame,
+                 case_sensitive: bool = False) -> DataFrame:
     """Check each login attempt: 'missing_field', 'invalid' or 'ok' with the account.
 
-    Credentials match on (lower-cased email, SHA-1 of the password). When
-    several accounts match, the smallest user_id wins.
+    Credentials match on (email, SHA-1 of the password); the email ignores
+    case unless ``case_sensitive``. When several accounts match, the smallest
+    user_id wins.
     """
+    key = (lambda c: F.col(c)) if case_sensitive else fx.text_key
     accounts = (users.filter(F.col("email").isNotNull())
-                     .groupBy(fx.text_key("email").alias("_email"),
+                     .groupBy(key("email").alias("_email"),
                               F.col("password_hash").alias("_hash"))
                      .agg(_first_account().alias("_u")))
     tries = one_per_delivery(attempts).select(
         "seq", (fx.is_blank("email") | fx.is_blank("password")).alias("_missing"),
-        fx.text_key("email").alias("_email"), fx.password_hash("password").alias("_hash"))
+        key("email").alias("_email"), fx.password_hash("password").alias("_hash"))
     joined = tries.join(accounts, ["_email", "_hash"], "left")
     ok = (~F.col("_missing")) & F.col("_u").isNotNull()
     status = (F.when(F.col("_missing"), F.lit("missing_field"))

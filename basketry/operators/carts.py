@@ -94,15 +94,27 @@ def cart_lines(priced: DataFrame, cart_keys: list[str] | None = None,
     return numbered.withColumn("line_total", fx.line_total("price", "quantity"))
 
 
-def cart_summary(lines: DataFrame, cart_keys: list[str] | None = None) -> DataFrame:
-    """Per cart: item_count (lines, not units), subtotal, shipping 0.00, total."""
+def cart_summary(lines: DataFrame, cart_keys: list[str] | None = None,
+                 sessions: DataFrame | None = None) -> DataFrame:
+    """Per cart: item_count (lines, not units), subtotal, shipping 0.00, total.
+
+    With ``sessions`` (a frame holding the cart keys), carts without a line
+    are listed too, empty, with ``is_empty`` telling them apart.
+    """
     keys = cart_keys or ["session_id"]
     value = fx.line_total("price", "quantity")
     agg = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("item_count"),
                                    F.sum(value).cast("decimal(38,2)").alias("subtotal"))
+    extra = []
+    if sessions is not None:
+        agg = sessions.select(*keys).distinct().join(agg, keys, "left")
+        agg = agg.select(*keys,
+                         F.coalesce("item_count", F.lit(0).cast("bigint")).alias("item_count"),
+                         F.coalesce("subtotal", F.lit(0).cast("decimal(38,2)")).alias("subtotal"))
+        extra = [(F.col("item_count") == 0).alias("is_empty")]
     return agg.select(*keys, "item_count", "subtotal",
                       F.lit(0).cast("decimal(38,2)").alias("shipping"),
-                      F.col("subtotal").alias("total"))
+                      F.col("subtotal").alias("total"), *extra)
 
 
 def merge_cart_lines(priced: DataFrame) -> DataFrame:

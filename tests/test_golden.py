@@ -6,6 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import accounts as account_ops
+from basketry.operators import carts as cart_ops
 from basketry.operators import catalog
 from basketry.plans import accounts, carts, changes, sessions
 from basketry.sources import read_table
@@ -71,6 +73,12 @@ def test_cart_totals(spark, shop):
     assert lines[20] == (2, 1, d("3.50")) and lines[60] == (2, 2, d("3.00"))
     carts_ = {r.session_id: [l.seq for l in r.lines] for r in carts.collect_carts(spark, shop).collect()}
     assert carts_ == {"s1": [10, 20, 30], "s2": [50, 60, 70]}
+    adds = read_table(spark, shop, "cart_adds")
+    with_empty = cart_ops.cart_summary(
+        cart_ops.price_cart_adds(adds, read_table(spark, shop, "products")),
+        sessions=adds.unionByName(spark.createDataFrame([("s3", 90, 99, "1")], adds.schema)))
+    assert {r.session_id: (r.item_count, r.is_empty) for r in with_empty.collect()} == {
+        "s1": (3, False), "s2": (3, False), "s3": (0, True)}
 
 
 def test_asof_cart_totals(spark, shop):
@@ -120,6 +128,9 @@ def test_registrations_and_logins(spark):
     got = {r.seq: (r.status, r.user_id, r.landing) for r in accounts.match_logins(spark, root2).collect()}
     assert got == {1: ("ok", 1, "/shopping"), 2: ("ok", 2, "/inventory"), 3: ("invalid", None, None),
                    4: ("missing_field", None, None), 5: ("ok", 4, "/inventory")}
+    strict = account_ops.match_logins(read_table(spark, root2, "login_attempts"),
+                                      read_table(spark, root2, "users"), case_sensitive=True)
+    assert {r.seq: r.status for r in strict.collect()}[1] == "invalid"
 
 
 EVENTS = [  # one browser session; minutes from the start
