@@ -44,6 +44,17 @@ def stream_cart_summary(spark: SparkSession, root: str) -> DataFrame:
 STREAM_CART_SUMMARY_SQL = cart_plans.CART_SUMMARY_SQL
 
 
+def stream_rejected_cart_adds(spark: SparkSession, root: str) -> DataFrame:
+    """Refused add-to-cart requests, written with their reason as they arrive."""
+    out = scratch_path(spark, "stream-rejected-adds")
+    jobs.stream_cart_summary(spark, _source(root, "cart_adds"),
+                             read_table(spark, root, "products"), out)
+    return jobs.read_rejected_adds(spark, out)
+
+
+STREAM_REJECTED_CART_ADDS_SQL = cart_plans.REJECTED_CART_ADDS_SQL
+
+
 def stream_login_matches(spark: SparkSession, root: str) -> DataFrame:
     """Login attempts checked as they arrive."""
     return jobs.stream_login_matches(spark, _source(root, "login_attempts"),

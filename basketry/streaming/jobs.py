@@ -93,6 +93,19 @@ def stream_cart_summary(spark: SparkSession, source: StreamSource, products: Dat
     return read_cart_totals(spark, f"{out}/totals")
 
 
+REJECTED_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def read_rejected_adds(spark: SparkSession, out: str) -> DataFrame:
+    """The refused adds a :func:`stream_cart_summary` run wrote under ``out``."""
+    return common.read_batches(spark, f"{out}/rejected", REJECTED_ROWS).drop(common.BATCH)
+
+
 def read_cart_totals(spark: SparkSession, path: str) -> DataFrame:
     parts = common.read_batches(spark, path, CART_PARTIALS)
     summed = parts.groupBy("session_id").agg(

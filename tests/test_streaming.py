@@ -60,6 +60,10 @@ def test_stream_cart_summary_and_priced_adds(spark, root):
     got = run_in_two_halves(spark, "cart_adds",
                             lambda src, out: jobs.stream_cart_summary(spark, src, products, out), root)
     same(got, carts.cart_summary_tables(spark, root)[0])
+    out = tempfile.mkdtemp(prefix="basketry-out-")
+    staging, files = land_in_slices(root, "cart_adds")
+    jobs.stream_cart_summary(spark, StreamSource(staging, max_files_per_trigger=1), products, out)
+    same(jobs.read_rejected_adds(spark, out), carts.rejected_cart_adds(spark, root))
     got = run_in_two_halves(spark, "cart_adds",
                             lambda src, out: jobs.stream_price_cart_adds(spark, src, products, out), root)
     same(got, carts.price_cart_adds(spark, root))
