@@ -54,12 +54,19 @@ def _c(c: ColumnLike) -> Column:
 
 
 def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-          partitions: int | None = None, durable: bool = False) -> DataFrame:
-    """Range-partition ``df`` on ``keys`` then ``order`` and tag each row's chunk."""
+          partitions: int | None = None, durable: bool = False,
+          persist: bool = True) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` then ``order`` and tag each row's chunk.
+
+    Pass ``persist=False`` only when the caller consumes the result once and
+    persists what it derives from it (so every later step still sees one cut).
+    """
     spark = df.sparkSession
     n = partitions or default_partitions(spark)
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
     tagged = ranged.withColumn(CHUNK, F.spark_partition_id())
+    if not persist:
+        return tagged
     if durable:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(checkpoint_root(spark))

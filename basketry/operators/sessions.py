@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def sessionize(events: DataFrame, ttl: str | dt.timedelta = DEFAULT_TTL,
     # Drop repeated deliveries first: the aggregation behind it combines
     # copies map-side, whereas copies share their range key and would
     # all land in one chunk.
-    ch = ordered.chunk(one_per_delivery(events), keys, ORDER, partitions)
+    ch = ordered.chunk(one_per_delivery(events), keys, ORDER, partitions, persist=False)
     wl = Window.partitionBy(part, *keys).orderBy(*ORDER)
     upto = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = wl.rowsBetween(Window.unboundedPreceding, -1)
@@ -84,11 +85,14 @@ def sessionize(events: DataFrame, ttl: str | dt.timedelta = DEFAULT_TTL,
               ((gap >= limit) | (F.col("_proute") == F.lit(LOGOUT))))
     login = F.when(is_successful_login() & ~copy, F.struct("ts", "seq", "user_id", "role"))
     local = local.select("*", copy.alias("_copy"), breaks.alias("_b"), login.alias("_login_here"))
+    # The window output feeds both the chunk summaries and the final rows:
+    # persisted, it is computed once, and both see the same range cut.
     local = local.select(
         "*",
         F.sum(F.col("_b").cast("int")).over(upto).alias("_nb"),
         F.last("_login_here", ignorenulls=True).over(before).alias("_login_local"),
-        F.last(F.when(F.col("_b"), at), ignorenulls=True).over(upto).alias("_start_local"))
+        F.last(F.when(F.col("_b"), at), ignorenulls=True).over(upto).alias("_start_local")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
     summary = local.groupBy(part, *keys).agg(
         F.min_by(at, at).alias("_first"),
