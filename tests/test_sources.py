@@ -43,3 +43,15 @@ def test_missing_or_mistyped_column_fails(spark, ddl, row):
     path = _write(spark, [row], ddl)
     with pytest.raises(SchemaMismatch):
         scan_products(spark, path)
+
+
+def test_write_table_round_trip_and_no_overwrite(spark):
+    from basketry.sources import write_table
+    from basketry.sources import schemas
+    df = spark.createDataFrame(CATALOGUE, schemas.PRODUCTS)
+    path = tempfile.mkdtemp(prefix="basketry-write-") + "/products"
+    write_table(df, path, sort_by=["product_id"])
+    back = spark.read.schema(schemas.PRODUCTS).parquet(path)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(CATALOGUE)
+    with pytest.raises(Exception):
+        write_table(df, path)
