@@ -236,7 +236,10 @@ def price_session_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
 
 def cart_activity_by_day(priced: DataFrame) -> DataFrame:
     """Accepted cart lines per calendar day (UTC) of the request: lines, carts, units, value."""
-    return priced.groupBy(F.to_date("ts").alias("day")).agg(
+    # The UTC calendar day, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    return priced.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("session_id", "session_no").alias("carts"),
         F.sum("quantity").cast("bigint").alias("units"),
