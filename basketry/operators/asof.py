@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry import functions as fx
 from basketry.operators import ordered
 
 STATE_FIELDS = ["deleted", "product_name", "price", "image"]
@@ -50,3 +51,15 @@ def refused(requests: DataFrame, stated: DataFrame) -> DataFrame:
     gone = stated.filter(F.col("_at").isNull() | F.col("_at.deleted")).withColumn(
         "reason", F.when(F.col("_at").isNull(), F.lit("not_found")).otherwise(F.lit("deleted")))
     return missing.unionByName(gone.drop("_at"))
+
+
+def price_cart_adds_asof(adds: DataFrame, versions: DataFrame) -> DataFrame:
+    """Accepted adds priced with the product as it stood when each add arrived.
+
+    ``adds`` holds seq, session_id, product_id and quantity_raw (one row per
+    seq); ``versions`` is a product version history (product_id, from_seq,
+    deleted, product_name, price, image).
+    """
+    stated = accepted(state_before(adds, versions))
+    return stated.select("seq", "session_id", "product_id", "product_name", "price", "image",
+                         fx.cart_quantity("quantity_raw").alias("quantity"))

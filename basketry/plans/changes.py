@@ -327,10 +327,10 @@ def _asof_adds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def price_cart_adds_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each add priced with the product as it stood when the add arrived."""
-    _, stated = _asof_adds(spark, root)
-    return asof.accepted(stated).select(
-        "seq", "session_id", "product_id", "product_name", "price", "image",
-        fx.cart_quantity("quantity_raw").alias("quantity"))
+    replay = Replay.of(spark, root)
+    adds = carts.dedupe_by_seq(read_table(spark, root, "cart_adds")).select(
+        "seq", "session_id", "product_id", "quantity_raw")
+    return asof.price_cart_adds_asof(adds, replay.version_rows())
 
 
 ASOF_PRICED_SQL = REPLAY_SQL + f""",
