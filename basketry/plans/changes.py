@@ -5,6 +5,8 @@ conventions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +70,16 @@ def write_product_changes(spark: SparkSession, root: str, out: str) -> dict[str,
     """Replay the log and write the new product table, the per-command results and
     the version history under ``out`` (a new folder; nothing is overwritten)."""
     replay = Replay.of(spark, root)
-    versions = replay.versions().drop("_prev")
-    return {
-        "products": write_table(replay.final().sortWithinPartitions("product_id"),
-                                f"{out}/products"),
-        "results": write_table(replay.results(), f"{out}/change_results"),
-        "versions": write_table(versions, f"{out}/product_versions"),
+    outputs = {
+        "products": (replay.final().sortWithinPartitions("product_id"), f"{out}/products"),
+        "results": (replay.results(), f"{out}/change_results"),
+        "versions": (replay.versions().drop("_prev"), f"{out}/product_versions"),
     }
+    # The three outputs share persisted inputs and are independent: submit the
+    # writes as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in outputs.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:

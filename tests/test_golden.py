@@ -173,3 +173,17 @@ def test_images_latest_upload_wins(spark):
     files = read_image_files(spark, folder)
     got = {r.file_name: (bytes(r.content), r.copies) for r in images.ingest_images(files).collect()}
     assert got == {"x.png": (b"new", 2), "y.png": (b"yyy", 1)}
+
+
+def test_product_changes_are_written_as_new_tables(spark, shop):
+    out = tempfile.mkdtemp(prefix="basketry-changes-") + "/run"
+    paths = changes.write_product_changes(spark, shop, out)
+    assert set(paths) == {"products", "results", "versions"}
+    written = sorted(r.product_id for r in spark.read.parquet(paths["products"]).collect())
+    assert written == [1, 2, 3, 5, 6, 7]
+    results = {r.seq: r.status for r in spark.read.parquet(paths["results"]).collect()}
+    assert results[29] == "error" and results[57] == "ok"
+    versions = spark.read.parquet(paths["versions"])
+    assert versions.filter("product_id = 4 AND deleted").count() == 1
+    with pytest.raises(Exception):
+        changes.write_product_changes(spark, shop, out)
