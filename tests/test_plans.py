@@ -34,3 +34,14 @@ def test_session_windows_are_chunked(spark):
     assert "_chunk" in text
     windows = [line for line in text.split("\n") if "Window [" in line]
     assert windows and all("_chunk" in w or "session_id" not in w.split("[")[-1] for w in windows)
+
+
+def test_product_scans_are_chunked(spark):
+    root = data_dir("sf0.001")
+    for df in [changes.price_cart_adds_asof(spark, root),
+               changes.product_version_history(spark, root)]:
+        text = plan(df)
+        windows = [line for line in text.split("\n") if "Window [" in line]
+        assert windows
+        # Every window over products is either per chunk or orders the chunks themselves.
+        assert all("_chunk" in w for w in windows if "product_id" in w)
