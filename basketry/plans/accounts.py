@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.functions import EMAIL_PATTERN
 from basketry.operators import accounts
 from basketry.session import scratch_path
-from basketry.sources import read_table, write_table
+from basketry.sources import read_table, write_tables
 
 MISSING_SQL = " OR ".join(f"{c} IS NULL OR {c} = ''" for c in accounts.FORM_FIELDS)
 # UTF-16 length: characters beyond the basic plane (4 UTF-8 bytes) count twice.
@@ -52,8 +52,9 @@ def register_users(spark: SparkSession, root: str) -> DataFrame:
     """
     users, status = register_users_tables(spark, root)
     out = scratch_path(spark, "register-users")
-    write_table(status, f"{out}/registration_status")
-    return spark.read.parquet(write_table(users, f"{out}/users"))
+    paths = write_tables({"status": (status, f"{out}/registration_status"),
+                          "users": (users, f"{out}/users")})
+    return spark.read.parquet(paths["users"])
 
 
 REGISTER_USERS_SQL = f"""

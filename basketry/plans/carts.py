@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry import functions as fx
 from basketry.operators import carts
 from basketry.session import scratch_path
-from basketry.sources import read_table, write_table
+from basketry.sources import read_table, write_tables
 
 # Shared SQL fragments: one row per seq, and the shop's quantity coercion.
 QUANTITY_SQL = (
@@ -93,8 +93,8 @@ def cart_summary_tables(spark: SparkSession, root: str) -> tuple[DataFrame, Data
 def write_cart_summary(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write the cart summary and the rejected adds as tables under ``out``."""
     summary, rejected = cart_summary_tables(spark, root)
-    return {"cart_summary": write_table(summary, f"{out}/cart_summary"),
-            "rejected_adds": write_table(rejected, f"{out}/rejected_adds")}
+    return write_tables({"cart_summary": (summary, f"{out}/cart_summary"),
+                         "rejected_adds": (rejected, f"{out}/rejected_adds")})
 
 
 def cart_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,6 @@ conventions.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from basketry.plans.carts import ADDS_SQL, QUANTITY_SQL
 from basketry.plans.catalog import INVENTORY_SQL_BODY
 from basketry.plans.sessions import SESSIONIZED_SQL, replay_carts_sql
 from basketry.session import scratch_path
-from basketry.sources import read_table, write_table
+from basketry.sources import read_table, write_tables
 
 # Point of the log the registered as-of catalogue is rebuilt at (mid-March 2026).
 AT_SEQ = 1815000000000000000
@@ -75,11 +73,8 @@ def write_product_changes(spark: SparkSession, root: str, out: str) -> dict[str,
         "results": (replay.results(), f"{out}/change_results"),
         "versions": (replay.versions().drop("_prev"), f"{out}/product_versions"),
     }
-    # The three outputs share persisted inputs and are independent: submit the
-    # writes as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in outputs.items()}
-        return {name: future.result() for name, future in futures.items()}
+    # The three outputs share persisted inputs and are independent.
+    return write_tables(outputs)
 
 
 def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:

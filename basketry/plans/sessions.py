@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.operators import sessions
 from basketry.plans.carts import QUANTITY_SQL
 from basketry.session import scratch_path
-from basketry.sources import read_table, write_table
+from basketry.sources import read_table, write_tables
 from basketry.operators.deliveries import one_per_delivery
 
 
@@ -173,8 +173,9 @@ def deduplicate_request_log(spark: SparkSession, root: str) -> DataFrame:
     """
     clean, report = deduplicate_request_log_tables(spark, root)
     out = scratch_path(spark, "request-log")
-    write_table(report, f"{out}/dedup_report")
-    return spark.read.parquet(write_table(clean, f"{out}/session_events", sort_by=["seq"]))
+    paths = write_tables({"report": (report, f"{out}/dedup_report"),
+                          "log": (clean.orderBy("seq"), f"{out}/session_events")})
+    return spark.read.parquet(paths["log"])
 
 
 DEDUPLICATE_REQUEST_LOG_SQL = "SELECT DISTINCT * FROM session_events"

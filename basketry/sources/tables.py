@@ -7,6 +7,8 @@ column pruning and filter pushdown reach the scan and no footer inference runs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +96,17 @@ def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
     return path
 
 
+def write_tables(outputs: dict[str, tuple[DataFrame, str]]) -> dict[str, str]:
+    """Write several independent tables as concurrent Spark jobs; returns name -> path.
+
+    Each entry is ``name: (frame, path)``; every table is written as by
+    :func:`write_table` (never over an existing path).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in outputs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, *, key: str,
               lower_bound: int, upper_bound: int, partitions: int,
               properties: dict[str, str] | None = None) -> DataFrame:
