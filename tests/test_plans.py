@@ -45,3 +45,10 @@ def test_product_scans_are_chunked(spark):
         assert windows
         # Every window over products is either per chunk or orders the chunks themselves.
         assert all("_chunk" in w for w in windows if "product_id" in w)
+
+
+def test_repeated_deliveries_are_dropped_by_hashing(spark):
+    summary, _ = carts.cart_summary_tables(spark, data_dir("sf0.001"))
+    summary.count()
+    text = plan(summary)
+    assert "HashAggregate" in text and "SortAggregate" not in text
