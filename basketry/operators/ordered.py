@@ -78,19 +78,6 @@ def unchunk(df: DataFrame) -> DataFrame:
     return df.drop(CHUNK)
 
 
-def drop_adjacent_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                         id_col: str) -> DataFrame:
-    """Keep one row per ``id_col`` in a chunked frame whose copies are identical.
-
-    ``id_col`` must be part of ``order`` so copies sort next to each other.
-    """
-    w = Window.partitionBy(CHUNK, *keys).orderBy(*order)
-    prev = F.lag(F.col(id_col)).over(w)
-    return (df.withColumn("_prev_id", prev)
-              .filter(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col(id_col)))
-              .drop("_prev_id"))
-
-
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
          lags: Mapping[str, ColumnLike] | None = None,
          leads: Mapping[str, ColumnLike] | None = None,
