@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import exact, sharding
+from basketry.llm import exact, packing, sharding, token_files
+from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
 SHARDS = 40
+# Tokenizer files, below the folder that TOKENIZER_DIR names.
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_END, BYTE_END = 1, 0
 
 MARK_EXACT_COPIES_SQL = """
 WITH normal AS (
@@ -27,6 +31,26 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _tokenizer(name: str) -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def store_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as binary token files in the shared folder and read them back."""
+    return token_files.corpus_token_files(
+        _read(spark, root, "documents"), scratch_path(spark, "tokens"),
+        _tokenizer(WORD_TOKENIZER), WORD_END)
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    packed = packing.pack_documents(_read(spark, root, "documents"), _tokenizer(BYTE_TOKENIZER),
+                                    BYTE_END, keep_ids=False)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+                         "offset")
+
+
 def shuffle_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place every document in one of 40 training shards by a keyed permutation."""
     text = sharding.utf8(F.col("text"))
