@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import exact, packing, sharding, token_files
+from basketry.llm import exact, packing, sharding, similar_sets, token_files
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
@@ -65,3 +65,8 @@ def shuffle_documents(spark: SparkSession, root: str) -> DataFrame:
 def mark_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group documents of equal text and keep the latest of each group."""
     return exact.mark_duplicates(_read(spark, root, "documents"))
+
+
+def group_similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return similar_sets.similar_texts(_read(spark, root, "documents"))
