@@ -142,17 +142,19 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def text_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id of every document (doc_id, text)."""
+    """doc_id, n_shingles, set_id and sketch of every document (doc_id, text)."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), set_id(s)) for s in
+            rows = [(len(s), set_id(s), sketch(s)) for s in
                     map(shingle_set, (t.as_py() for t in batch.column("text")))]
-            sizes, ids = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+            if rows:
+                sizes, ids, sketches = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                     pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, set_id long")
+    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, set_id long, sketch binary")
 
 
 def shared_entries(docs: DataFrame, parts: int) -> DataFrame:
@@ -241,7 +243,7 @@ def shared_entries(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, n, sketch and ``shingles`` of the sets in ``wanted`` (set_id, doc_id).
+    """set_id and ``shingles`` of the sets in ``wanted`` (set_id, doc_id).
 
     A bit table of fixed size tells most documents that aren't wanted before
     their texts are cut into shingles; the join tells the rest.
@@ -253,8 +255,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     table = np.zeros(FILTER_BITS // 32, np.uint32)
     for row in words.toLocalIterator():
         table[row.word] = row.bits
-    schema = pa.schema([("set_id", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()),
-                        ("shingles", pa.binary())])
+    schema = pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,12 +264,12 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for at in range(0, len(hit), 500):
                 sets = [shingle_set(batch.column("text")[int(i)].as_py())
                         for i in hit[at:at + 500]]
-                rows = [(set_id(s), len(s), sketch(s), s.tobytes()) for s in sets]
+                rows = [(set_id(s), s.tobytes()) for s in sets]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), schema.types)),
                                                  schema=schema)
 
     built = docs.select("text", place.alias("bit")).mapInArrow(
-        build, "set_id long, n long, sketch binary, shingles binary")
+        build, "set_id long, shingles binary")
     return built.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
@@ -276,8 +277,8 @@ def _likely_pairs(members: DataFrame, every: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of sets in a group that their sketches don't rule out.
 
     ``members`` has shared, set_id, n, sketch and root. By default each set is
-    paired with its likeliest partner before it; with ``every``, with all that
-    have another root.
+    paired with its likeliest partner, if it has any; with ``every``, with all
+    that have another root.
     """
     blocks = members.groupBy("shared").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -290,18 +291,20 @@ def _likely_pairs(members: DataFrame, every: bool) -> DataFrame:
 
     def pairs(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray,
               roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for at in range(1, len(ids)):
-            apart = np.bitwise_count(bits[:at] ^ bits[at]).sum(1, dtype=np.int64)
-            spare = sizes[:at] + sizes[at] - 7 * apart
-            likely = (spare >= 0) & (4 * np.minimum(sizes[:at], sizes[at])
-                                     >= 3 * np.maximum(sizes[:at], sizes[at]))
+        for at in range(len(ids)):
+            others = slice(0, at) if every else slice(None)
+            apart = np.bitwise_count(bits[others] ^ bits[at]).sum(1, dtype=np.int64)
+            size, own = sizes[others], sizes[at]
+            spare = size + own - 7 * apart
+            likely = (spare >= 0) & (4 * np.minimum(size, own) >= 3 * np.maximum(size, own))
             if every:
-                hit = np.flatnonzero(likely & (roots[:at] != roots[at]))
+                hit = np.flatnonzero(likely & (roots[others] != roots[at]))
             else:
+                likely[at] = False
                 best = int(np.argmax(np.where(likely, spare, -1)))
                 hit = np.array([best] if likely[best] else [], np.int64)
             if len(hit):
-                yield ids[hit], np.full(len(hit), ids[at])
+                yield np.minimum(ids[hit], ids[at]), np.maximum(ids[hit], ids[at])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
@@ -366,12 +369,16 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(default_partitions(spark), total // ENTRIES_PER_PART + 1)
     shared = stored("shared", shared_entries(docs, parts))
-    first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = shared.select("set_id").distinct().join(first, "set_id")
-    whole = stored("whole", _whole_sets(docs, stored("wanted", wanted)))
-    members = shared.join(whole.select("set_id", "n", "sketch"), "set_id")
-
-    pairs = _likely_pairs(members.withColumn("root", F.col("set_id")), every=False)
+    first = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"),
+        F.min("sketch").alias("sketch"))
+    members = shared.join(first.drop("doc_id"), "set_id")
+    pairs = stored("pairs", _likely_pairs(members.withColumn("root", F.col("set_id")),
+                                          every=False))
+    # Whoever has any likely partner is in some pair.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = stored("wanted", paired.join(first.select("set_id", "doc_id"), "set_id"))
+    whole = stored("whole", _whole_sets(docs, wanted))
     links = stored("links", _linked(pairs, whole))
     roots = stored("roots", components(links))
     rooted = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
