@@ -6,15 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from basketry.llm import exact, packing, sharding, similar_sets, token_files
+from basketry.llm import (exact, languages, packing, pseudonyms, sharding, similar_sets,
+                          token_counts, token_files)
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
 SHARDS = 40
 # Tokenizer files, below the folder that TOKENIZER_DIR names.
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_END, BYTE_END = 1, 0
+# Documents of one in so many are kept from training the language model.
+HELD_OUT = 5
+PSEUDONYM_KEY = b"basketry"
 
 MARK_EXACT_COPIES_SQL = """
 WITH normal AS (
@@ -70,3 +76,34 @@ def mark_exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
     return similar_sets.similar_texts(_read(spark, root, "documents"))
+
+
+def unigram_pieces(path: str) -> tuple[list[tuple[str, float]], bool]:
+    """The ordinary pieces of a SentencePiece model with their scores; whether it has byte pieces."""
+    model = SentencePieceProcessor(model_file=path)
+    ids = range(model.get_piece_size())
+    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in ids
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return pieces, any(model.is_byte(i) for i in ids)
+
+
+def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How many unigram pieces each document takes."""
+    pieces, byte_pieces = unigram_pieces(os.path.join(os.environ["TOKENIZER_DIR"],
+                                                      PIECE_TOKENIZER))
+    return token_counts.count_tokens(_read(spark, root, "documents"), pieces, byte_pieces)
+
+
+def predict_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's main language, learned from the labelled documents of four folds in five."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT == 0
+    docs = _read(spark, root, "documents").select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text", "lang")
+    model = languages.log_likelihoods(languages.train(docs.where("not held_out")))
+    found = languages.identify(docs.drop("lang"), *model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def pseudonymise_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Replace personal data in every document by linked pseudonyms."""
+    return pseudonyms.pseudonymise_documents(_read(spark, root, "documents"), PSEUDONYM_KEY)
