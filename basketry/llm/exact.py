@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.storage import locate
@@ -168,24 +168,30 @@ def duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
             .mapInArrow(group, "digest binary, keep_id long, group_size long"))
 
 
+def text_hash() -> Column:
+    """Tells the texts of rows that share a doc_id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``digest`` of its normalised text, one row per document."""
+    """Per document its ``doc_id``, a ``text_hash`` and the normalised text's ``digest``."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashed = [hashlib.sha256(c).digest() for c in _contents(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(hashed, pa.binary())], ["doc_id", "digest"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(hashed, pa.binary())],
+                ["doc_id", "text_hash", "digest"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(digest, "doc_id long, digest binary"))
+    return (docs.select(F.col("doc_id").cast("long"), "text", text_hash().alias("text_hash"))
+            .mapInArrow(digest, "doc_id long, text_hash long, digest binary"))
 
 
 def mark_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Every document with its group of equal texts.
 
     Returns ``doc_id``, ``keep_id`` (the row that stays: the largest doc_id of
-    the group), ``group_size``, ``kept`` and ``text_sha256`` of the normalised
-    text. Rows that repeat a doc_id count singly, so all copies of a kept row
+    the group), ``group_size``, ``kept``, ``text_sha256`` of the normalised text
+    and ``text_hash`` of the text as it is. Rows that repeat a doc_id count singly, so all copies of a kept row
     are kept; a null doc_id loses to any other and stays only in a group that
     has no other. Only groups of several documents are joined back, so the
     join's one heavy side is the list of documents, which Spark can split.
@@ -196,4 +202,17 @@ def mark_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFram
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return joined.select("doc_id", keep.alias("keep_id"), size.alias("group_size"),
                          F.col("doc_id").eqNullSafe(keep).alias("kept"),
-                         F.lower(F.hex("digest")).alias("text_sha256"))
+                         F.lower(F.hex("digest")).alias("text_sha256"), "text_hash")
+
+
+def drop_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """One row of ``docs`` for each different text, with all its columns: the largest doc_id.
+
+    Rows that agree in doc_id and text are copies too, and one of them stays.
+    """
+    kept = mark_duplicates(docs, table_bytes).where("kept").select(
+        "doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").cast("long").alias("id"), text_hash().alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

@@ -163,3 +163,10 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(predict, f"{fields}, lang_pred string, score double")
+
+
+def drop_unknown(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` that have a language, with all their columns, whatever the names."""
+    plain = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    found = identify(docs.toDF(*plain), langs, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*plain).toDF(*docs.columns)

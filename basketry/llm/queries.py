@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from basketry.llm import (exact, languages, packing, pseudonyms, sharding, similar_sets,
-                          token_counts, token_files)
+from basketry.llm import (exact, languages, mixing, packing, pseudonyms, sharding,
+                          similar_sets, token_counts, token_files)
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
@@ -20,6 +20,8 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_END, BYTE_END = 1, 0
 # Documents of one in so many are kept from training the language model.
 HELD_OUT = 5
+# Target shares of the training mix.
+MIX = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 PSEUDONYM_KEY = b"basketry"
 
 MARK_EXACT_COPIES_SQL = """
@@ -37,7 +39,8 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _tokenizer(name: str) -> str:
+def read_tokenizer(name: str) -> str:
+    """The text of a tokenizer file."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
@@ -46,12 +49,12 @@ def store_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as binary token files in the shared folder and read them back."""
     return token_files.corpus_token_files(
         _read(spark, root, "documents"), scratch_path(spark, "tokens"),
-        _tokenizer(WORD_TOKENIZER), WORD_END)
+        read_tokenizer(WORD_TOKENIZER), WORD_END)
 
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    packed = packing.pack_documents(_read(spark, root, "documents"), _tokenizer(BYTE_TOKENIZER),
+    packed = packing.pack_documents(_read(spark, root, "documents"), read_tokenizer(BYTE_TOKENIZER),
                                     BYTE_END, keep_ids=False)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          "offset")
@@ -70,7 +73,7 @@ def shuffle_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group documents of equal text and keep the latest of each group."""
-    return exact.mark_duplicates(_read(spark, root, "documents"))
+    return exact.mark_duplicates(_read(spark, root, "documents")).drop("text_hash")
 
 
 def group_similar_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,10 +103,22 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents").select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text", "lang")
     model = languages.log_likelihoods(languages.train(docs.where("not held_out")))
-    found = languages.identify(docs.drop("lang"), *model)
-    return found.select("doc_id", "held_out", "lang_pred", "score")
+    return languages.identify(docs.drop("lang"), *model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def pseudonymise_texts(spark: SparkSession, root: str) -> DataFrame:
     """Replace personal data in every document by linked pseudonyms."""
     return pseudonyms.pseudonymise_documents(_read(spark, root, "documents"), PSEUDONYM_KEY)
+
+
+def quality_domains(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled documents' domains: toxic, or else good or poor by their quality."""
+    domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 1 THEN 'good' "
+                    "WHEN quality = 0 THEN 'poor' END")
+    return (_read(spark, root, "labels").select("doc_id", domain.alias("domain"))
+            .where("doc_id is not null and domain is not null"))
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The rate at which to sample each document for a mix of mostly good, non-toxic text."""
+    return mixing.mix(_read(spark, root, "documents"), quality_domains(spark, root), MIX)

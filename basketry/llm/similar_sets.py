@@ -397,3 +397,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     named = classes.join(least, "root").select("set_id", "component_id")
     return sets.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_similar(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those similar to a row of smaller doc_id, all columns kept.
+
+    Rows with a null doc_id stay. If rows with different texts share a doc_id,
+    they go only if each of them would.
+    """
+    dropped = (similar_texts(docs).groupBy("doc_id")
+               .agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("gone"))
+               .where("gone").select(F.col("doc_id").alias("_gone")))
+    return docs.join(dropped, docs["doc_id"] == dropped["_gone"], "left_anti")
