@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from basketry.llm import (exact, languages, mixing, packing, pseudonyms, sharding,
-                          similar_sets, token_counts, token_files)
+                          similar_sets, token_counts, token_files, vectors)
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
@@ -122,3 +122,8 @@ def quality_domains(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """The rate at which to sample each document for a mix of mostly good, non-toxic text."""
     return mixing.mix(_read(spark, root, "documents"), quality_domains(spark, root), MIX)
+
+
+def group_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings whose cosine is 0.95 or more."""
+    return vectors.similar_vectors(_read(spark, root, "embeddings"))
