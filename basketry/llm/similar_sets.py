@@ -49,6 +49,8 @@ FLUSH_ENTRIES = 2_000_000
 SKETCH_BITS = 1024
 # Entries shared by more texts are compared in blocks of so many.
 BLOCK = 2048
+# Pairs per member up to which a group's pairs are all compared at once.
+FEW_PAIRS = 4
 FILTER_BITS = 1 << 23
 
 
@@ -158,7 +160,7 @@ def text_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_entries(docs: DataFrame, parts: int) -> DataFrame:
-    """Groups of sets that share an entry: ``shared`` (a hash of the group) and ``set_id``.
+    """Groups of sets that share an entry: ``shared`` (a hash of the group), ``size``, ``set_id``.
 
     Entries travel in blocks, one for each of ``parts`` parts of the index
     and batch, so Spark moves few rows, and a task looks for equal ones in one
@@ -219,8 +221,9 @@ def shared_entries(docs: DataFrame, parts: int) -> DataFrame:
         once[np.unique(names, return_index=True)[1]] = True
         member = np.repeat(once & (counts > 1), counts)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(names, counts)[member].view(np.int64)), pa.array(ids[member])],
-            ["shared", "set_id"])
+            [pa.array(np.repeat(names, counts)[member].view(np.int64)),
+             pa.array(np.repeat(counts, counts)[member]), pa.array(ids[member])],
+            ["shared", "size", "set_id"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, hashes, ids = None, [], []
@@ -239,7 +242,7 @@ def shared_entries(docs: DataFrame, parts: int) -> DataFrame:
 
     return (docs.select("text").mapInArrow(index, "part int, entries binary, ids binary")
             .repartition(parts, "part").sortWithinPartitions("part")
-            .mapInArrow(match, "shared long, set_id long").distinct())
+            .mapInArrow(match, "shared long, size long, set_id long").distinct())
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -276,35 +279,36 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _likely_pairs(members: DataFrame, every: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of sets in a group that their sketches don't rule out.
 
-    ``members`` has shared, set_id, n, sketch and root. By default each set is
-    paired with its likeliest partner, if it has any; with ``every``, with all
-    that have another root.
+    ``members`` has shared, size, set_id, n, sketch and root. With ``every``,
+    all pairs of different roots are returned. Otherwise a group with many
+    pairs for its size only gives each set's likeliest partner, and a row
+    with its ``shared`` as ``a`` and no ``b`` says that it is still open.
     """
-    blocks = members.groupBy("shared").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.expr("cast(pmod(xxhash64(set_id), blocks) as int)")
-    dealt = (members.join(blocks, "shared").withColumn("own", own)
+    dealt = (members.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+             .withColumn("own", own)
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("shared", F.least("own", "other").alias("i"),
                      F.greatest("own", "other").alias("j"), "set_id", "n", "sketch", "root")
              .repartition("shared", "i", "j").sortWithinPartitions("shared", "i", "j", "set_id"))
 
-    def pairs(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray,
-              roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(shared: int, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray,
+              roots: np.ndarray) -> tuple[np.ndarray, list[int | None]]:
+        found, best, many = [], [], False
         for at in range(len(ids)):
-            others = slice(0, at) if every else slice(None)
-            apart = np.bitwise_count(bits[others] ^ bits[at]).sum(1, dtype=np.int64)
-            size, own = sizes[others], sizes[at]
-            spare = size + own - 7 * apart
-            likely = (spare >= 0) & (4 * np.minimum(size, own) >= 3 * np.maximum(size, own))
-            if every:
-                hit = np.flatnonzero(likely & (roots[others] != roots[at]))
-            else:
-                likely[at] = False
-                best = int(np.argmax(np.where(likely, spare, -1)))
-                hit = np.array([best] if likely[best] else [], np.int64)
+            apart = np.bitwise_count(bits ^ bits[at]).sum(1, dtype=np.int64)
+            spare = sizes + sizes[at] - 7 * apart
+            likely = ((spare >= 0) & (roots != roots[at])
+                      & (4 * np.minimum(sizes, sizes[at]) >= 3 * np.maximum(sizes, sizes[at])))
+            hit = np.flatnonzero(likely)
             if len(hit):
-                yield np.minimum(ids[hit], ids[at]), np.maximum(ids[hit], ids[at])
+                best.append((hit[np.argmax(spare[hit])], at))
+            if not many:
+                found += [(i, at) for i in hit[hit < at]]
+                many = not every and len(found) > FEW_PAIRS * len(ids)
+        chosen = np.array(best if many else found, np.int64).reshape(-1, 2)
+        a, b = ids[chosen].min(1), ids[chosen].max(1)
+        return np.append(a, shared) if many else a, [*b.tolist(), *[None] * many]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
@@ -312,10 +316,10 @@ def _likely_pairs(members: DataFrame, every: bool) -> DataFrame:
         def found() -> Iterator[pa.RecordBatch]:
             ids, sizes, sketches, roots = zip(*rows)
             bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(rows), -1)
-            hits = list(pairs(np.array(ids), np.array(sizes), bits, np.array(roots)))
-            if hits:
-                a, b = (np.concatenate(x) for x in zip(*hits))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            a, b = pairs(key[0], np.array(ids), np.array(sizes), bits, np.array(roots))
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, pa.int64())],
+                                                 ["a", "b"])
 
         for batch in batches:
             for shared, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -373,23 +377,25 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"),
         F.min("sketch").alias("sketch"))
     members = shared.join(first.drop("doc_id"), "set_id")
-    pairs = stored("pairs", _likely_pairs(members.withColumn("root", F.col("set_id")),
-                                          every=False))
+    likely = stored("pairs", _likely_pairs(members.withColumn("root", F.col("set_id")),
+                                           every=False))
+    pairs, still_open = likely.where("b is not null"), likely.where("b is null")
     # Whoever has any likely partner is in some pair.
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = stored("wanted", paired.join(first.select("set_id", "doc_id"), "set_id"))
     whole = stored("whole", _whole_sets(docs, wanted))
-    links = stored("links", _linked(pairs, whole))
-    roots = stored("roots", components(links))
-    rooted = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id"))
-    open_groups = rooted.groupBy("shared").agg(F.min("root").alias("low"), F.max("root").alias(
-        "high")).where("low < high").select("shared")
-    rest = _linked(_likely_pairs(rooted.join(open_groups, "shared", "left_semi"), every=True),
-                   whole)
-    # Roots stand for all that is linked already.
-    roots = components(stored("rest", rest).unionByName(
-        roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    roots = stored("roots", components(_linked(pairs, whole)))
+    if not still_open.isEmpty():
+        # Only members with partners matter, and only between what isn't linked yet.
+        rest = (shared.join(still_open.select(F.col("a").alias("shared")), "shared", "left_semi")
+                .join(paired, "set_id", "left_semi")
+                .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                .withColumn("root", F.coalesce("root", "set_id"))
+                .join(first.drop("doc_id"), "set_id"))
+        more = _linked(stored("rest", _likely_pairs(rest, every=True)), whole)
+        # Roots stand for all that is linked already.
+        roots = components(more.unionByName(
+            roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     classes = first.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
