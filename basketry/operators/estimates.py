@@ -1,7 +1,7 @@
 """Approximate demand figures: distinct carts per product, cart-total quantiles and
 the products with the largest share of adds.
 
-They trade exactness for bounded memory per group: HyperLogLog++ registers
+They trade exactness for bounded memory per group: HyperLogLog sketches
 for distinct counts and Greenwald-Khanna summaries for quantiles, both merged
 map-side by Spark's aggregation.
 """
@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two: about 0.8% error.
+REGISTERS_LOG2 = 14
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 TOP_SHARE = 0.01
 
 
-def distinct_sessions_per_product(priced: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per product: an estimate of the distinct carts that added it (relative s.d. ``rsd``)."""
+def distinct_sessions_per_product(priced: DataFrame,
+                                  registers_log2: int = REGISTERS_LOG2) -> DataFrame:
+    """Per product: an estimate of the distinct carts that added it, near exact for few carts."""
     return priced.groupBy("product_id").agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", registers_log2))
+        .cast("double").alias("sessions_estimate"))
 
 
 def cart_total_quantiles(summary: DataFrame, quantiles: list[float] = QUANTILES,

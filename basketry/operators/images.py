@@ -43,7 +43,8 @@ def orphan_image_files(files: DataFrame, products: DataFrame) -> DataFrame:
     """File names no product refers to, with their copies and bytes."""
     used = products.filter(F.col("image").isNotNull()).select(
         F.col("image").alias("file_name")).distinct()
-    orphans = distinct_files(files).join(used, "file_name", "left_anti")
+    # Without the content: no picture's bytes are read or shuffled.
+    orphans = distinct_files(files.select("path", "length")).join(used, "file_name", "left_anti")
     return orphans.groupBy("file_name").agg(F.count(F.lit(1)).alias("copies"),
                                            F.sum("length").cast("bigint").alias("bytes"))
 

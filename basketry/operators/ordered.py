@@ -191,7 +191,7 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 def global_row_numbers(df: DataFrame, order: Sequence[str], name: str,
                        partitions: int | None = None) -> DataFrame:
-    """Consecutive numbers 1..n over the whole frame in ``order``, without one big task.
+    """Consecutive numbers 1..n (BIGINT) over the whole frame in ``order``, without one big task.
 
     The rows are range-partitioned and sorted within each partition; a row's
     number is the count of rows in earlier partitions plus its position in
@@ -213,7 +213,7 @@ def global_row_numbers(df: DataFrame, order: Sequence[str], name: str,
     # The position counter restarts in every partition: (partition << 33) + index.
     local = F.col("_pos") - F.shiftleft(F.col(CHUNK).cast("bigint"), 33)
     numbered = ranged.join(F.broadcast(offsets), CHUNK)
-    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("int")) \
+    return numbered.withColumn(name, F.col("_offset") + local + 1) \
                    .drop(CHUNK, "_pos", "_offset")
 
 

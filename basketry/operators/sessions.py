@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from basketry import functions as fx
 from basketry.operators import carts, ordered
-from basketry.operators.joins import broadcast_if_small
 from basketry.operators.deliveries import one_per_delivery
 
 LOGIN = "POST /login"
@@ -153,7 +152,7 @@ def decide_access(guard: Column, user_id: Column, role: Column) -> Column:
 
 def authorize_requests(sessionized: DataFrame, guards: DataFrame) -> DataFrame:
     """Access decision of every request under the route guards (unlisted routes: 'none')."""
-    policy = broadcast_if_small(guards.select("route", F.col("guard").alias("_guard")), 100_000)
+    policy = guards.select("route", F.col("guard").alias("_guard"))
     joined = sessionized.join(policy, "route", "left")
     guard = F.coalesce(F.col("_guard"), F.lit("none"))
     return joined.select(

@@ -21,7 +21,11 @@ from basketry.streaming.jobs import StreamSource
 
 
 def _source(root: str, table: str) -> StreamSource:
-    return StreamSource(root, pattern=f"{table}.parquet")
+    """The table as a stream, whether it is one file or a folder of part files.
+
+    The braces make the path a pattern. Spark takes a plain path for a folder.
+    """
+    return StreamSource(f"{root.rstrip('/')}/{{{table}}}.parquet")
 
 
 def stream_price_cart_adds(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources import schemas
 
-IMAGE_GLOB = "*.{png,jpg,jpeg,gif,webp,PNG,JPG,JPEG,GIF,WEBP}"
 
-
-def read_image_files(spark: SparkSession, folder: str, pattern: str = IMAGE_GLOB) -> DataFrame:
-    """Every image file below ``folder``: path, modificationTime, length, content.
+def read_image_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every uploaded file below ``folder``: path, modificationTime, length, content.
 
     The same shape as the ``image_files`` table, so both feed the same jobs.
     """

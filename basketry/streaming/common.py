@@ -32,6 +32,7 @@ from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+FINISHED = "_finished"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *,
@@ -58,18 +59,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     """Write one attempt of micro-batch ``batch_id`` under ``path``; returns its folder."""
     folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
+    # An attempt counts only once this row says that all of it is there.
+    df.sparkSession.range(1).select(
+        F.lit(batch_id).cast("long").alias(BATCH),
+        F.lit(folder.rpartition("=")[2]).alias(ATTEMPT),
+    ).write.mode("append").parquet(f"{path}/{FINISHED}")
     return folder
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batches under ``path``, one attempt per batch, with ``batch``."""
+    """All finished micro-batches under ``path``, one finished attempt per batch, with ``batch``."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
                                          T.StructField(ATTEMPT, T.StringType())])
     try:
         rows = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+        finished = spark.read.schema(T.StructType(full[-2:])).parquet(f"{path}/{FINISHED}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], T.StructType(schema.fields + [full[BATCH]]))
-    chosen = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    chosen = finished.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return rows.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
 

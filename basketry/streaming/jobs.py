@@ -23,11 +23,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from basketry import functions as fx
 from basketry.operators import accounts, carts, changes, images, sessions
 from basketry.operators.deliveries import one_per_delivery
-from basketry.operators.joins import broadcast_if_small
 from basketry.sources import schemas
 from basketry.streaming import common, session_state
 
-LATENESS = "6 hours"
+# Rows arrive up to 6 hours late; a row exactly at the watermark would be dropped.
+LATENESS = "6 hours 1 second"
 
 
 @dataclass
@@ -235,7 +235,7 @@ def stream_register_users(spark: SparkSession, source: StreamSource, users: Data
 def _session_input(events: DataFrame, guards: DataFrame, products: DataFrame) -> DataFrame:
     """Events with what the session state needs: the route's guard and, for
     add-to-cart rows, whether the product exists, its price and the quantity."""
-    policy = broadcast_if_small(guards.select("route", "guard"), 100_000)
+    policy = guards.select("route", "guard")
     catalogue = products.select("product_id", "price", F.lit(True).alias("found"))
     adds = (events.filter(F.col("route") == F.lit(sessions.ADD_TO_CART))
                   .join(catalogue, "product_id", "left"))

@@ -177,7 +177,7 @@ def make_state_function(mode: str, ttl_us: int):
 
     def emit_event(out: list, session_id: str, ev: dict, seen: dict) -> None:
         if mode == "sessions":
-            out.append((ev["seq"], session_id, pd.Timestamp(ev["ts_us"], unit="us"),
+            out.append((ev["seq"], session_id, pd.Timestamp(ev["ts_us"], unit="us", tz="UTC"),
                         ev["route"], seen["session_no"]))
         elif mode == "access":
             guard = ev["guard"] or "none"
