@@ -46,6 +46,7 @@ WEAK_COST = 8
 WIDE = 3
 ENTRIES_PER_PART = 2_000_000
 FLUSH_ENTRIES = 2_000_000
+# The least width; sketches widen with their sets.
 SKETCH_BITS = 1024
 # Entries shared by more texts are compared in blocks of so many.
 BLOCK = 2048
@@ -137,12 +138,19 @@ def set_id(shingles: np.ndarray) -> int | None:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Per hash value of 0 .. 1023, whether an odd number of shingles has it."""
-    odd = np.bincount((mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64),
-                      minlength=SKETCH_BITS) & 1
+    """Per hash value, whether an odd number of shingles has it; a power of two above their number."""
+    width = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    odd = np.bincount((mixed(shingles) % np.uint64(width)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches cut to the shortest one's width, by adding their halves up."""
+    width = min(map(len, sketches))
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8))
+                     for s in sketches])
+
+
 def text_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id and sketch of every document (doc_id, text)."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +323,7 @@ def _likely_pairs(members: DataFrame, every: bool) -> DataFrame:
 
         def found() -> Iterator[pa.RecordBatch]:
             ids, sizes, sketches, roots = zip(*rows)
-            bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(rows), -1)
+            bits = _folded(sketches)
             a, b = pairs(key[0], np.array(ids), np.array(sizes), bits, np.array(roots))
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, pa.int64())],
