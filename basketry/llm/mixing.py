@@ -19,8 +19,12 @@ from basketry.session import scratch_path
 # Bounds of the classifier: labelled documents per domain, and terms it knows.
 SAMPLE_PER_DOMAIN = 5000
 TERMS = 5_000
-# A term must occur in so many documents of the sample.
-LEAST_DOCUMENTS = 5
+# A term must occur in this share of some domain's documents, so that groups of
+# copies don't teach their own words.
+LEAST_SHARE = 0.15
+# Only terms count that some domain has so many times as often as the commonest
+# one (as a logarithm). Long texts have more of every word, and weak terms would add up.
+LEAST_SPREAD = 2.0
 # Each domain's counts are joined by so many documents of average content, so
 # that terms without evidence weigh the same everywhere.
 AVERAGE_DOCUMENTS = 50
@@ -53,7 +57,7 @@ def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     ``labels`` has doc_id and ``domain``. The sample holds
     SAMPLE_PER_DOMAIN documents of each domain, the first by a hash of their
     id, so it doesn't depend on partitioning. The empty term holds the
-    priors, which are those of all labels.
+    priors of all labels and what the lack of all terms says.
     """
     counts = labels.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
     sizes = {r.domain: r.n for r in counts.collect()}
@@ -72,14 +76,20 @@ def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     average = F.col("n") / sum(taken) * AVERAGE_DOCUMENTS
     logs = [F.log((F.col(f"n{i}") + average) / (n + AVERAGE_DOCUMENTS))
             for i, n in enumerate(taken)]
-    spread = F.greatest(*logs) - F.least(*logs)
+    # Languages and topics differ within the commonest domain, so lacking its words proves nothing.
+    spread = F.greatest(*logs) - logs[taken.index(max(taken))]
     known = (found.where("term != ''").groupBy("term").agg(F.count(F.lit(1)).alias("n"), *seen)
-             .where(F.col("n") >= LEAST_DOCUMENTS)
-             .withColumn("weights", F.array(*logs))
-             .orderBy((spread * F.sqrt("n")).desc(), "term").limit(TERMS).select("term", "weights"))
-    priors = F.array(*[F.log(F.lit((sizes.get(d, 0) + 0.5) / (total + 1))) for d in domains])
-    return known.unionByName(docs.sparkSession.range(1).select(F.lit("").alias("term"),
-                                                               priors.alias("weights")))
+             .where(F.greatest(*[F.col(f"n{i}") / n for i, n in enumerate(taken)]) >= LEAST_SHARE)
+             .where(spread >= LEAST_SPREAD)
+             .withColumn("weights", F.array(*[x - F.log1p(-F.exp(x)) for x in logs]))
+             .withColumn("absent", F.array(*[F.log1p(-F.exp(x)) for x in logs]))
+             .orderBy((spread * F.sqrt("n")).desc(), "term").limit(TERMS))
+    # A text starts as if it had no known term; each one it has makes up for that.
+    priors = F.array(*[F.log(F.lit((sizes.get(d, 0) + 0.5) / (total + 1)))
+                       + F.coalesce(F.sum(F.col("absent")[i]), F.lit(0.0))
+                       for i, d in enumerate(domains)])
+    return known.select("term", "weights").unionByName(
+        known.agg(priors.alias("weights")).select(F.lit("").alias("term"), "weights"))
 
 
 def posteriors(docs: DataFrame, model: DataFrame, domains: list[str]) -> DataFrame:
