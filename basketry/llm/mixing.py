@@ -25,9 +25,9 @@ LEAST_SHARE = 0.15
 # Only terms count that some domain has so many times as often as the commonest
 # one (as a logarithm). Long texts have more of every word, and weak terms would add up.
 LEAST_SPREAD = 2.0
-# Each domain's counts are joined by so many documents of average content, so
-# that terms without evidence weigh the same everywhere.
-AVERAGE_DOCUMENTS = 50
+# Documents of average content join each domain's counts, so that terms without
+# evidence weigh the same everywhere: this share of the smallest domain's size.
+AVERAGE_SHARE = 0.02
 # Posteriors are rounded to this step before rates are fitted.
 GRID = 100
 STEPS = 60
@@ -73,9 +73,9 @@ def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     seen = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}")
             for i, d in enumerate(domains)]
     taken = [max(min(sizes.get(d, 0), SAMPLE_PER_DOMAIN), 1) for d in domains]
-    average = F.col("n") / sum(taken) * AVERAGE_DOCUMENTS
-    logs = [F.log((F.col(f"n{i}") + average) / (n + AVERAGE_DOCUMENTS))
-            for i, n in enumerate(taken)]
+    added = AVERAGE_SHARE * min(taken)
+    average = F.col("n") / sum(taken) * added
+    logs = [F.log((F.col(f"n{i}") + average) / (n + added)) for i, n in enumerate(taken)]
     # Languages and topics differ within the commonest domain, so lacking its words proves nothing.
     spread = F.greatest(*logs) - logs[taken.index(max(taken))]
     known = (found.where("term != ''").groupBy("term").agg(F.count(F.lit(1)).alias("n"), *seen)
