@@ -201,3 +201,14 @@ def test_mix_reaches_its_targets(spark):
     assert [x / sum(totals) for x in totals] == pytest.approx([0.9, 0.1, 0.0], abs=0.02)
     kept = mixing.sample_by_rate(table, rated)
     assert kept.columns == table.columns and kept.where("row = 'toxic'").count() <= 2
+
+
+def test_mix_ignores_labels_of_missing_documents(spark):
+    # The texts are made up for the test; each toxic one has one of four insults.
+    rows = [(i, f"fine clear text {i}" + (f" insult{i % 4}" if i % 5 == 0 else ""),
+             "toxic" if i % 5 == 0 else "good") for i in range(400)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    labels = table.select("doc_id", F.col("row").alias("domain")).union(
+        spark.range(1000, 1400).select("id", F.lit("toxic")))
+    rated = mixing.mix(table, labels, {"good": 1.0, "toxic": 0.0})
+    assert mixing.sample_by_rate(table, rated).where("row = 'toxic'").isEmpty()
