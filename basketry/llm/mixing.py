@@ -18,10 +18,18 @@ from basketry.session import scratch_path
 
 # Bounds of the classifier: labelled documents per domain, and terms it knows.
 SAMPLE_PER_DOMAIN = 5000
-TERMS = 5_000
-# A term must occur in this share of some domain's documents, so that groups of
-# copies don't teach their own words.
-LEAST_SHARE = 0.15
+TERMS = 20_000
+# A term must occur in so many texts of some domain. Near copies count as one text,
+# so that they don't teach their own words.
+LEAST_TEXTS = 5
+# How much likelier a term's counts must be with its own shares than with one share
+# for all domains (as a logarithm), or chance would pick many of the rare words.
+LEAST_EVIDENCE = 10.0
+# Lacking a term only counts if it is in this share of some domain's texts. Rare
+# terms go together, so lacking all of them says less than the sum of each.
+COMMON_SHARE = 0.15
+# Texts are near copies if their runs of so many words have the same smallest hash.
+RUN = 5
 # Only terms count that some domain has so many times as often as the commonest
 # one (as a logarithm). Long texts have more of every word, and weak terms would add up.
 LEAST_SPREAD = 2.0
@@ -45,22 +53,40 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), F.split(lower, r"\s+"), shapes))
 
 
+def sketch(text: Column) -> Column:
+    """The smallest hash of a text's runs of words.
+
+    Two texts agree in it with a chance equal to the share of runs they have in common.
+    """
+    words = F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+")
+    # The outer transform holds the words, or they would be split again for every run.
+    return F.transform(F.array(words), lambda held: F.array_min(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(held) - RUN, F.lit(0))),
+        lambda start: F.xxhash64(*[F.get(held, start + i) for i in range(RUN)]))))[0]
+
+
 def word_count(text: Column) -> Column:
     """Tokens as the mix counts them: spaces and line ends, plus one."""
     filled = F.coalesce(text, F.lit(""))
     return (F.length(filled) - F.length(F.translate(filled, " \n", "")) + 1).cast("long")
 
 
+def _sizes(table: DataFrame) -> dict[str, int]:
+    counts = table.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    return {r.domain: r.n for r in counts.collect()}
+
+
 def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     """Naive Bayes over terms: ``term`` and ``weights``, a log-probability for each domain.
 
-    ``labels`` has doc_id and ``domain``. The sample holds
-    SAMPLE_PER_DOMAIN documents of each domain, the first by a hash of their
-    id, so it doesn't depend on partitioning. The empty term holds the
-    priors of all labels and what the lack of all terms says.
+    ``labels`` has doc_id and ``domain``. The sample holds SAMPLE_PER_DOMAIN documents of each domain,
+    the first by a hash of their id, so it doesn't depend on partitioning. The
+    empty term holds the priors of all labels and what the lack of the common
+    terms says.
     """
-    counts = labels.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-    sizes = {r.domain: r.n for r in counts.collect()}
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "mix")
+    sizes = _sizes(labels)
     total = sum(sizes.get(d, 0) for d in domains)
     # Taking a domain's smallest hashes never needs more than the wanted rows of a task.
     samples = [labels.where(F.col("domain") == d).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -68,23 +94,32 @@ def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     sample = samples[0]
     for more in samples[1:]:
         sample = sample.unionByName(more)
-    found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("domain", F.explode(terms(F.col("text"))).alias("term")))
+    (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+     .select("domain", sketch(F.col("text")).alias("sketch"),
+             F.struct("doc_id", terms(F.col("text")).alias("terms")).alias("first"))
+     .groupBy("domain", "sketch").agg(F.min("first").alias("first"))
+     .select("domain", "first.terms").write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
+    distinct = _sizes(texts)
+    taken = [max(distinct.get(d, 0), 1) for d in domains]
     seen = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}")
             for i, d in enumerate(domains)]
-    taken = [max(min(sizes.get(d, 0), SAMPLE_PER_DOMAIN), 1) for d in domains]
     added = AVERAGE_SHARE * min(taken)
-    average = F.col("n") / sum(taken) * added
-    logs = [F.log((F.col(f"n{i}") + average) / (n + added)) for i, n in enumerate(taken)]
+    overall = F.col("n") / sum(taken)
+    logs = [F.log((F.col(f"n{i}") + overall * added) / (n + added)) for i, n in enumerate(taken)]
     # Languages and topics differ within the commonest domain, so lacking its words proves nothing.
     spread = F.greatest(*logs) - logs[taken.index(max(taken))]
-    known = (found.where("term != ''").groupBy("term").agg(F.count(F.lit(1)).alias("n"), *seen)
-             .where(F.greatest(*[F.col(f"n{i}") / n for i, n in enumerate(taken)]) >= LEAST_SHARE)
-             .where(spread >= LEAST_SPREAD)
-             .withColumn("weights", F.array(*[x - F.log1p(-F.exp(x)) for x in logs]))
-             .withColumn("absent", F.array(*[F.log1p(-F.exp(x)) for x in logs]))
+    evidence = sum((F.col(f"n{i}") * (x - F.log(overall)) for i, x in enumerate(logs)), F.lit(0.0))
+    common = F.greatest(*[F.col(f"n{i}") / n for i, n in enumerate(taken)]) >= COMMON_SHARE
+    absent = [F.when(common, F.log1p(-F.exp(x))).otherwise(0.0) for x in logs]
+    known = (texts.select("domain", F.explode("terms").alias("term")).where("term != ''")
+             .groupBy("term").agg(F.count(F.lit(1)).alias("n"), *seen)
+             .where(F.greatest(*[F.col(f"n{i}") for i in range(len(domains))]) >= LEAST_TEXTS)
+             .where((spread >= LEAST_SPREAD) & (evidence >= LEAST_EVIDENCE))
+             .withColumn("weights", F.array(*[x - y for x, y in zip(logs, absent)]))
+             .withColumn("absent", F.array(*absent))
              .orderBy((spread * F.sqrt("n")).desc(), "term").limit(TERMS))
-    # A text starts as if it had no known term; each one it has makes up for that.
+    # A text starts as if it had no common term; each one it has makes up for that.
     priors = F.array(*[F.log(F.lit((sizes.get(d, 0) + 0.5) / (total + 1)))
                        + F.coalesce(F.sum(F.col("absent")[i]), F.lit(0.0))
                        for i, d in enumerate(domains)])

@@ -212,3 +212,24 @@ def test_mix_ignores_labels_of_missing_documents(spark):
         spark.range(1000, 1400).select("id", F.lit("toxic")))
     rated = mixing.mix(table, labels, {"good": 1.0, "toxic": 0.0})
     assert mixing.sample_by_rate(table, rated).where("row = 'toxic'").isEmpty()
+
+
+def test_mix_learns_rare_insults_but_no_words_of_near_copies(spark):
+    # The texts are made up for the test. Each toxic one has one of ten insults, so none is common.
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(1200):
+        toxic = i % 6 == 0
+        text = rng.choices(words, k=40) + [f"insult{i // 6 % 10}"] * toxic
+        rows.append((i, " ".join(text), "toxic" if toxic else "good"))
+    copied = rng.choices(words, k=200) + ["harmless"]
+    rows += [(2000 + i, " ".join([*copied, f"end{i}"]), "toxic") for i in range(12)]
+    rows += [(3000 + i, " ".join([*rng.choices(words, k=40), "harmless"]), "good") for i in range(3)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    labels = table.select("doc_id", F.col("row").alias("domain"))
+    known = {r.term for r in mixing.train(table, labels, ["good", "toxic"]).collect()}
+    assert {f"insult{i}" for i in range(10)} <= known and "harmless" not in known
+    rated = mixing.mix(table, labels, {"good": 1.0, "toxic": 0.0}).join(labels, "doc_id")
+    assert rated.where("domain = 'toxic' and doc_id < 2000 and rate > 0").isEmpty()
+    assert rated.where("domain = 'good' and rate < 0.5").isEmpty()
