@@ -79,13 +79,16 @@ def _sizes(table: DataFrame) -> dict[str, int]:
 def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     """Naive Bayes over terms: ``term`` and ``weights``, a log-probability for each domain.
 
-    ``labels`` has doc_id and ``domain``. The sample holds SAMPLE_PER_DOMAIN documents of each domain,
+    ``labels`` has doc_id and ``domain``; those of documents outside ``docs``
+    don't count. The sample holds SAMPLE_PER_DOMAIN documents of each domain,
     the first by a hash of their id, so it doesn't depend on partitioning. The
     empty term holds the priors of all labels and what the lack of the common
     terms says.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "mix")
+    labels.join(docs.select("doc_id"), "doc_id", "left_semi").write.parquet(f"{folder}/labels")
+    labels = spark.read.parquet(f"{folder}/labels")
     sizes = _sizes(labels)
     total = sum(sizes.get(d, 0) for d in domains)
     # Taking a domain's smallest hashes never needs more than the wanted rows of a task.
