@@ -160,7 +160,6 @@ NUMBERS = re.compile(r"""(?<![\w.+-])(?:
   )(?![\w-]|\.\d)""", re.VERBOSE | re.ASCII)
 MAIL = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 SECRET = re.compile(r"(?P<secret>\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b)", re.ASCII)
-_SIGN_OF_SECRET = re.compile(r"""["'=:]\s*[0-9A-Fa-f]{32}""")
 RULES: dict[str, Callable[[str, bytes], str | None]] = {
     "date": _date, "social": _social, "address": _address, "card": _card, "phone": _phone,
     "mail": _mailbox, "secret": _secret}
@@ -168,11 +167,9 @@ RULES: dict[str, Callable[[str, bytes], str | None]] = {
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and the kind, start and end of each in the original text."""
-    patterns = [NUMBERS]
+    patterns = [NUMBERS, SECRET]
     if "@" in text:
         patterns.append(MAIL)
-    if _SIGN_OF_SECRET.search(text):
-        patterns.append(SECRET)
     found = []
     for pattern in patterns:
         for match in pattern.finditer(text):

@@ -186,6 +186,13 @@ def test_pseudonyms_keep_formats_and_links():
     assert pseudonyms.pseudonymise(clean, b"k") == (clean, [])
 
 
+def test_pseudonyms_replace_keys_without_a_sign():
+    # The key is made up for the test.
+    secret = "04dbeb" * 6
+    bare, quoted = (pseudonyms.pseudonymise(t, b"k")[0] for t in (f"Bearer {secret}", f"'{secret}'"))
+    assert secret not in bare and bare.split()[1] == quoted.strip("'")
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     kinds = {"good": "fine clear text", "poor": "junk | junk", "toxic": "insult insult"}
