@@ -8,6 +8,7 @@ two values share one, and the key's holder can reverse it.
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import hashlib
 import math
@@ -19,6 +20,11 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
+# All days up to the 12th of their month, and all later ones.
+DAYS: tuple[list[datetime.date], list[datetime.date]] = ([], [])
+for _number in range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1):
+    _day = datetime.date.fromordinal(_number)
+    DAYS[_day.day > 12].append(_day)
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -118,19 +124,27 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Year-month-day, or day/month/year; other orders of real dates count as day first."""
+    """Year-month-day, day/month/year or, if that is no date, month/day/year.
+
+    Days up to the 12th and later ones are permuted apart. So a pseudonym reads
+    in the same order as its date, and equal days agree in all orders.
+    """
     mark = re.search(r"\D", text)[0]
     parts = [int(p) for p in text.split(mark)]
-    year_first = text.index(mark) == 4
+    if text.index(mark) == 4:
+        (year, month, day), order = parts, f"%Y{mark}%m{mark}%d"
+    elif parts[1] <= 12:
+        (day, month, year), order = parts, f"%d{mark}%m{mark}%Y"
+    else:
+        (month, day, year), order = parts, f"%m{mark}%d{mark}%Y"
     try:
-        day = datetime.date(*(parts if year_first else reversed(parts)))
+        date = datetime.date(year, month, day)
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= date <= LAST_DAY:
         return None
-    span = (LAST_DAY - FIRST_DAY).days + 1
-    moved = FIRST_DAY + datetime.timedelta(permute((day - FIRST_DAY).days, span, key))
-    return moved.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+    days = DAYS[day > 12]
+    return days[permute(bisect.bisect_left(days, date), len(days), key)].strftime(order)
 
 
 def _mailbox(text: str, key: bytes) -> str:
@@ -149,7 +163,7 @@ def _secret(text: str, key: bytes) -> str:
 
 
 # The first kind that validates a match wins. All but mail start with a digit,
-# a plus or a bracket, which keeps the search fast.
+# a plus or a bracket, which keeps the search fast. A time may follow a year-first date.
 NUMBERS = re.compile(r"""(?<![\w.+-])(?:
     (?P<date>\d{4}(?P<m>[-/.])\d{2}(?P=m)\d{2} | \d{2}(?P<n>[-/.])\d{2}(?P=n)\d{4})
   | (?P<social>\d{3}-\d{2}-\d{4})
@@ -157,7 +171,7 @@ NUMBERS = re.compile(r"""(?<![\w.+-])(?:
   | (?P<card>\d{4}(?P<s>[ -]?)\d{4}(?P=s)\d{4}(?P=s)\d{1,7} | \d{4}[ -]\d{6}[ -]\d{5})
   | (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}
             | \+\d{1,3}(?:[ .-]?\d{2,4}){2,4} | \d{3}[-.]\d{3}[-.]\d{4})
-  )(?![\w-]|\.\d)""", re.VERBOSE | re.ASCII)
+  )(?:(?![\w-]|\.\d) | (?(m)(?=T\d{2})|(?!)))""", re.VERBOSE | re.ASCII)
 MAIL = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 SECRET = re.compile(r"(?P<secret>\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b)", re.ASCII)
 RULES: dict[str, Callable[[str, bytes], str | None]] = {

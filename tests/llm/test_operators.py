@@ -193,6 +193,18 @@ def test_pseudonyms_replace_keys_without_a_sign():
     assert secret not in bare and bare.split()[1] == quoted.strip("'")
 
 
+def test_pseudonyms_of_dates_in_every_order():
+    def new(text):
+        return pseudonyms.pseudonymise(text, b"k")[0]
+
+    year, month, day = new("1999-12-31").split("-")
+    assert (year, month, day) != ("1999", "12", "31") and int(day) > 12
+    assert new("1999-12-31T10:00") == f"{year}-{month}-{day}T10:00"
+    assert new("31/12/1999") == f"{day}/{month}/{year}"
+    assert new("12/31/1999") == f"{month}/{day}/{year}"
+    assert new("1999-12-31x 02/30/2020") == "1999-12-31x 02/30/2020"
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     kinds = {"good": "fine clear text", "poor": "junk | junk", "toxic": "insult insult"}
