@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from basketry.llm import (exact, languages, mixing, packing, pseudonyms, sharding,
+from basketry.llm import (contamination, exact, languages, mixing, packing, pseudonyms, sharding,
                           similar_sets, token_counts, token_files, vectors)
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
@@ -127,3 +127,12 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Group embeddings whose cosine is 0.95 or more."""
     return vectors.similar_vectors(_read(spark, root, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold ten words in a row of a benchmark item, and how much of each is shared."""
+    found = contamination.find_contamination(_read(spark, root, "documents"),
+                                             _read(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
