@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from basketry.llm import (contamination, exact, languages, mixing, packing, pseudonyms, sharding,
-                          similar_sets, token_counts, token_files, vectors)
+from basketry.llm import (alignment, contamination, exact, languages, mixing, packing, pseudonyms,
+                          sharding, similar_sets, token_counts, token_files, vector_codes, vectors)
 from basketry.session import scratch_path
 from basketry.sources.tables import table_path
 
@@ -45,6 +45,12 @@ def read_tokenizer(name: str) -> str:
         return file.read()
 
 
+def read_piece_model() -> bytes:
+    """The contents of the SentencePiece model."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER), "rb") as file:
+        return file.read()
+
+
 def store_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as binary token files in the shared folder and read them back."""
     return token_files.corpus_token_files(
@@ -136,3 +142,15 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in each document."""
+    return alignment.align_documents(_read(spark, root, "documents"),
+                                     read_tokenizer(BYTE_TOKENIZER), read_piece_model())
+
+
+def code_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error that leaves."""
+    coded = vector_codes.code_vectors(_read(spark, root, "embeddings"))
+    return coded.withColumnRenamed("books_sha256", "codebooks_sha256")
