@@ -37,7 +37,9 @@ PART_CHARS = 100_000
 # So many neighbouring fragments are joined by one task.
 FAN_IN = 16
 # A worker forgets its words when their texts pass this size.
-MEMORY_CHARS = 8_000_000
+MEMORY_CHARS = 4_000_000
+# Texts of about so many characters are aligned at once.
+SLICE_CHARS = 1_000_000
 # A token is one number: its last byte's place, then a bit for tokenizer B, then its id.
 ID_BITS = 20
 _ID = (1 << ID_BITS) - 1
@@ -418,7 +420,7 @@ def _digests(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, part_char
         found = aligner(byte_tokenizer, piece_model)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for part in slices(texts) if texts else []:
+            for part in slices(texts, SLICE_CHARS) if texts else []:
                 kept = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays(
                     [kept.column("doc_id"), kept.column("row"),
