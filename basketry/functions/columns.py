@@ -113,3 +113,9 @@ def parse_price(c) -> Column:
 def landing_page(role) -> Column:
     """Where a login lands: exactly 'user' shops, every other role goes to stock."""
     return F.when(_col(role) == F.lit("user"), F.lit("/shopping")).otherwise(F.lit("/inventory"))
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"),
+                      F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

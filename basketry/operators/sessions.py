@@ -228,17 +228,14 @@ def price_session_adds(adds: DataFrame, products: DataFrame) -> DataFrame:
     """Allowed adds whose product exists, priced from the current catalogue."""
     cat = products.select("product_id", *carts.PRODUCT_COPY)
     priced = adds.join(cat, "product_id", "inner")
-    return priced.select("seq", "session_id", "session_no", "ts", "product_id",
+    return priced.select("seq", "session_id", "session_no", "ts", "session_user_id", "product_id",
                          *carts.PRODUCT_COPY,
                          fx.cart_quantity("quantity_raw").alias("quantity"))
 
 
 def cart_activity_by_day(priced: DataFrame) -> DataFrame:
     """Accepted cart lines per calendar day (UTC) of the request: lines, carts, units, value."""
-    # The UTC calendar day, whatever the session's time zone.
-    day = F.date_add(F.lit("1970-01-01").cast("date"),
-                     F.floor(F.unix_seconds("ts") / 86400).cast("int"))
-    return priced.groupBy(day.alias("day")).agg(
+    return priced.groupBy(fx.utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("session_id", "session_no").alias("carts"),
         F.sum("quantity").cast("bigint").alias("units"),

@@ -181,7 +181,8 @@ def deduplicate_request_log(spark: SparkSession, root: str) -> DataFrame:
 DEDUPLICATE_REQUEST_LOG_SQL = "SELECT DISTINCT * FROM session_events"
 
 
-def _replay(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def replayed_adds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(sessionized log, its accepted adds with product, price and account)."""
     # Every session and the priced adds both come from the sessionized log:
     # persist it so the ordered scan runs once.
     sess = _sessionized(spark, root).persist()
@@ -203,7 +204,7 @@ WHERE s.route = 'POST /add-to-cart/:id' AND s.session_user_id IS NOT NULL
 
 def replay_carts(spark: SparkSession, root: str) -> DataFrame:
     """Each session's cart rebuilt from the request log and totalled."""
-    sess, priced = _replay(spark, root)
+    sess, priced = replayed_adds(spark, root)
     return sessions.replay_carts(sess, priced)
 
 
@@ -224,7 +225,7 @@ REPLAY_CARTS_SQL = replay_carts_sql(REPLAY_LINES_SQL)
 
 def replay_cart_lines(spark: SparkSession, root: str) -> DataFrame:
     """The cart lines the request log produces, numbered within each session."""
-    _, priced = _replay(spark, root)
+    _, priced = replayed_adds(spark, root)
     return sessions.replay_cart_lines(priced)
 
 
@@ -233,7 +234,7 @@ REPLAY_CART_LINES_SQL = REPLAY_LINES_SQL
 
 def session_cart_contents(spark: SparkSession, root: str) -> DataFrame:
     """Each session's cart as one ordered list of lines."""
-    _, priced = _replay(spark, root)
+    _, priced = replayed_adds(spark, root)
     return sessions.session_cart_contents(sessions.replay_cart_lines(priced))
 
 
@@ -260,7 +261,7 @@ WHERE route = 'POST /add-to-cart/:id' AND session_user_id IS NULL
 
 def cart_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Accepted cart lines, carts, units and value per day of the request log."""
-    _, priced = _replay(spark, root)
+    _, priced = replayed_adds(spark, root)
     return sessions.cart_activity_by_day(priced)
 
 

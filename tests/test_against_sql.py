@@ -8,7 +8,8 @@ import pytest
 
 from tests.oracle import assert_same, data_dir
 
-MODULES = ["carts", "catalog", "accounts", "sessions", "changes", "images"]
+MODULES = ["carts", "catalog", "accounts", "sessions", "changes", "images", "stock", "behaviour",
+           "demand"]
 
 
 def _cases():
