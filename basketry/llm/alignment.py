@@ -37,7 +37,9 @@ PART_CHARS = 100_000
 # So many neighbouring fragments are joined by one task.
 FAN_IN = 16
 # A worker forgets its words when their texts pass this size.
-MEMORY_CHARS = 4_000_000
+MEMORY_CHARS = 3_000_000
+# New words are aligned so many at a time.
+NEW_WORDS = 20_000
 # Texts of about so many characters are aligned at once.
 SLICE_CHARS = 1_000_000
 # A token is one number: its last byte's place, then a bit for tokenizer B, then its id.
@@ -260,8 +262,8 @@ class Aligner:
                     self.numbers[word] = len(self.numbers)
                     new.append(word)
             numbers.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), NEW_WORDS):
+            self._learn(new[start:start + NEW_WORDS])
         for row in numbers:
             facts = self.words[row]
             if not len(row) or not facts[:, 0].all():
