@@ -60,14 +60,16 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file's contents, without special tokens."""
+    """Encodes texts with a tokenizer file's contents, without adding special tokens.
+
+    A special token's string inside a text becomes that token, as the
+    tokenizers library has it.
+    """
 
     def __init__(self, tokenizer: str, split: Callable[[str], list[str]],
                  restore: Callable[[str], str]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        # The special tokens' strings in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
         self.split, self.restore = split, restore
         self._forget()
 

@@ -9,11 +9,11 @@ the logarithm of the number of words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ STEPS = 12
 PENALTY = 3.0
 SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+LETTER = r"\p{L}"
+_LETTER = regex.compile(LETTER)
 # ASCII that isn't a letter separates words; bytes of other scripts are letters.
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -166,7 +167,12 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
-    """The rows of ``docs`` that have a language, with all their columns, whatever the names."""
+    """The rows of ``docs`` that have a language, with all their columns, whatever the names.
+
+    Every text with a letter has one, also if no language was learned.
+    """
+    if not langs:
+        return docs.where(F.col("text").rlike(LETTER))
     plain = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
     found = identify(docs.toDF(*plain), langs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.select(*plain).toDF(*docs.columns)

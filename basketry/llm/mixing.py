@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from basketry.session import scratch_path
 
-# Bounds of the classifier: labelled documents per domain, and terms it knows.
+# The classifier learns from so many labelled documents per domain at most.
 SAMPLE_PER_DOMAIN = 5000
-TERMS = 20_000
 # A term must occur in so many texts of some domain. Near copies count as one text,
 # so that they don't teach their own words.
 LEAST_TEXTS = 5
@@ -120,8 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
              .where(F.greatest(*[F.col(f"n{i}") for i in range(len(domains))]) >= LEAST_TEXTS)
              .where((spread >= LEAST_SPREAD) & (evidence >= LEAST_EVIDENCE))
              .withColumn("weights", F.array(*[x - y for x, y in zip(logs, absent)]))
-             .withColumn("absent", F.array(*absent))
-             .orderBy((spread * F.sqrt("n")).desc(), "term").limit(TERMS))
+             .withColumn("absent", F.array(*absent)))
     # A text starts as if it had no common term; each one it has makes up for that.
     priors = F.array(*[F.log(F.lit((sizes.get(d, 0) + 0.5) / (total + 1)))
                        + F.coalesce(F.sum(F.col("absent")[i]), F.lit(0.0))

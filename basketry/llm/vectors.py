@@ -3,9 +3,9 @@
 Vectors are dealt into shards, each of which one task turns into a navigable
 small-world graph in the shared folder. Then every vector is looked up in
 every shard. A search keeps a beam of the best nodes: it is widened for a
-query while the beam holds nothing but partners, and for a whole block while
-an audit, which compares some of its vectors with the entire shard, finds that
-partners were missed. Partners are verified by their cosine in double
+query while the beam holds nothing but partners, and for a whole block if an
+audit, which first compares some of its vectors with the entire shard, finds
+that partners would be missed. Partners are verified by their cosine in double
 precision, and the links are joined into components.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,13 @@ from basketry.session import default_partitions, scratch_path
 
 THRESHOLD = 0.95
 SHARDS = 4
-SHARD_ROWS = 500_000
+# Components of a shard's vectors, of which a task holds 12 bytes each, and of a task's queries.
+SHARD_CELLS = 25_000_000
+QUERY_CELLS = 25_000_000
 BEAM = 64
+# Nodes in all beams searched at once, and pairs verified at once.
+BEAM_CELLS = 4_000_000
+PAIRS = 100_000
 AUDITED = 256
 RECALL = 0.99
 # How far single precision may be off.
@@ -44,10 +50,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def build_graphs(vectors: DataFrame, folder: str, shards: int) -> list[str]:
-    """Write a graph for each shard of ``vectors`` (vec_id, embedding, copies); returns the files.
+def build_graphs(vectors: DataFrame, folder: str, shards: int) -> list[tuple[str, int]]:
+    """Write a graph for each shard of ``vectors`` (vec_id, embedding, copies).
 
-    Only files of attempts that finished are returned.
+    Vectors of each length have shards of their own. Returns the files and
+    their vectors' length; only files of attempts that finished count.
     """
     fs, path = locate(folder)
     fs.create_dir(path, recursive=True)
@@ -65,7 +72,8 @@ def build_graphs(vectors: DataFrame, folder: str, shards: int) -> list[str]:
             with fs.open_output_stream(path, compression=None) as out:
                 np.savez(out, ids=ids[order], copies=copies[order], unit=unit, top=graph.top,
                          **{f"level{i}": x for i, x in enumerate(graph.levels)})
-            return pa.RecordBatch.from_arrays([pa.array([name])], ["file"])
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([unit.shape[1]])],
+                                              ["file", "length"])
 
         for batch in batches:
             for part in np.unique(keys := batch.column("shard").to_numpy()):
@@ -80,10 +88,11 @@ def build_graphs(vectors: DataFrame, folder: str, shards: int) -> list[str]:
             yield save()
 
     stored = f"{folder}/files"
-    (vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-     .repartition(shards, "shard").sortWithinPartitions("shard", "vec_id")
-     .mapInArrow(build, "file string").write.parquet(stored))
-    return sorted(r.file for r in vectors.sparkSession.read.parquet(stored).collect())
+    shard = F.size("embedding") * F.lit(shards).cast("long") + F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+    (vectors.withColumn("shard", shard)
+     .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "vec_id")
+     .mapInArrow(build, "file string, length long").write.parquet(stored))
+    return sorted(map(tuple, vectors.sparkSession.read.parquet(stored).collect()))
 
 
 def _load(file: str) -> tuple[Graph, dict]:
@@ -96,37 +105,64 @@ def _load(file: str) -> tuple[Graph, dict]:
     return graph, data
 
 
-def partners(graph: Graph, unit: np.ndarray, queries: np.ndarray,
-             threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) whose cosine reaches ``threshold``."""
-    single, least, size = queries.astype(np.float32), threshold - MARGIN, len(unit)
-    audited = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]
-    there = int((single[audited] @ graph.vectors.T >= least).sum())
-    beam = min(BEAM, size)
-    while True:
-        found, waiting, width = [], np.arange(len(queries)), beam
-        while len(waiting):
-            ids, scores = graph.search(single[waiting], width)
-            # A beam full of partners may have more behind it.
-            done = (scores[:, -1] < least) | (width >= size)
+def look_up(graph: Graph, queries: np.ndarray, least: float,
+            beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) with a score of ``least`` or more among the best ``beam`` nodes met.
+
+    A beam full of such nodes may have more behind it, so it is doubled for
+    that query. Wider beams are searched for fewer queries at a time.
+    """
+    waiting, width = np.arange(len(queries)), min(beam, len(graph.vectors))
+    while len(waiting):
+        full = []
+        for part in np.array_split(waiting, -(-len(waiting) * width // BEAM_CELLS)):
+            ids, scores = graph.search(queries[part], width)
+            done = (scores[:, -1] < least) | (width >= len(graph.vectors))
             row, place = np.nonzero((scores >= least) & done[:, None])
-            found.append((waiting[row], ids[row, place]))
-            waiting, width = waiting[~done], min(2 * width, size)
-        query, node = (np.concatenate(x) for x in zip(*found))
-        if np.isin(query, audited).sum() >= RECALL * there:
-            break
-        if beam >= size:
-            # Even the widest beam can't enter parts of the graph that nothing leads to.
-            pairs = [np.nonzero(single[i:i + AUDITED] @ graph.vectors.T >= least)
-                     for i in range(0, len(single), AUDITED)]
-            query = np.concatenate([q + i * AUDITED for i, (q, _) in enumerate(pairs)])
-            node = np.concatenate([n for _, n in pairs])
-            break
-        beam = min(2 * beam, size)
-    exact = np.concatenate([np.einsum("ij,ij->i", queries[query[i:i + 100_000]],
-                                      unit[node[i:i + 100_000]])
-                            for i in range(0, max(len(query), 1), 100_000)])
-    return query[exact >= threshold], node[exact >= threshold]
+            yield part[row], ids[row, place]
+            full.append(part[~done])
+        waiting, width = np.concatenate(full), min(2 * width, len(graph.vectors))
+
+
+def compare_all(graph: Graph, queries: np.ndarray,
+                least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs from comparing every query with every node."""
+    step = max(1, BEAM_CELLS // len(graph.vectors))
+    for start in range(0, len(queries), step):
+        row, node = np.nonzero(queries[start:start + step] @ graph.vectors.T >= least)
+        yield row + start, node
+
+
+def audited_beam(graph: Graph, queries: np.ndarray, least: float) -> int | None:
+    """The beam that finds enough of some queries' partners, each query counting the same.
+
+    None if even the widest does not, as nothing may lead to parts of a graph.
+    """
+    some = queries[np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]]
+
+    def counts(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        return sum(np.bincount(query, minlength=len(some)) for query, _ in pairs)
+
+    there, beam = counts(compare_all(graph, some, least)), BEAM
+    has = there > 0
+    while has.any() and (counts(look_up(graph, some, least, beam))[has] / there[has]).mean() < RECALL:
+        if beam >= len(graph.vectors):
+            return None
+        beam *= 2
+    return beam
+
+
+def partners(graph: Graph, unit: np.ndarray, queries: np.ndarray,
+             threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) whose cosine reaches ``threshold``, some at a time."""
+    single, least = queries.astype(np.float32), threshold - MARGIN
+    beam = audited_beam(graph, single, least)
+    pairs = look_up(graph, single, least, beam) if beam else compare_all(graph, single, least)
+    for query, node in pairs:
+        for i in range(0, len(query), PAIRS):
+            some, other = query[i:i + PAIRS], node[i:i + PAIRS]
+            exact = np.einsum("ij,ij->i", queries[some], unit[other]) >= threshold
+            yield some[exact], other[exact]
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,9 +185,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """Every vector with its number of partners and its component.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors are linked if their
-    cosine is ``threshold`` or more. Those that are null, empty or zero, hold
-    null or non-finite components, or differ in length from the most common
-    one have no partners. Returns vec_id, n_links (other rows linked to it),
+    cosine is ``threshold`` or more; only vectors of the same length are
+    compared. Those that are null, empty or zero or hold null or non-finite
+    components have no partners. Returns vec_id, n_links (other rows linked to it),
     component_id (the smallest vec_id reachable, its own included) and kept
     (vec_id = component_id). Equal vectors are searched for once. The number
     of links found is a lower bound where a search misses some.
@@ -163,38 +199,46 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     usable = F.expr("size(embedding) > 0 AND exists(embedding, x -> x != 0) AND forall(embedding, "
                     "x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
     good = rows.where("vec_id is not null").where(usable)
-    length = (good.groupBy(F.size("embedding").alias("n")).agg(F.count(F.lit(1)).alias("rows"))
-              .orderBy(F.desc("rows"), "n").first())
     singles = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not length:
-        return singles
-    good = good.where(F.size("embedding") == length.n)
     good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias(
         "copies")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    shards = max(SHARDS, distinct.count() // SHARD_ROWS + 1)
-    files = build_graphs(distinct, f"{folder}/graphs", shards)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, queries = batch.column("vec_id").to_numpy(), _unit(_matrix(
-                batch.column("embedding")))
-            links, pairs = batch.column("copies").to_numpy() - 1, []
-            for file in files:
-                graph, data = _load(file)
-                query, node = partners(graph, data["unit"], queries, threshold)
+    cells = distinct.agg(F.sum(F.size("embedding"))).first()[0]
+    if not cells:
+        return singles
+    files = build_graphs(distinct, f"{folder}/graphs", max(SHARDS, cells // SHARD_CELLS + 1))
+
+    def look_up_all(batch: pa.Table, files: list[str]) -> pa.RecordBatch:
+        """Link counts of vectors of one length, and the smallest vec_id that their links lead to."""
+        ids, queries = batch["vec_id"].to_numpy(), _unit(_matrix(batch["embedding"]))
+        links, held = batch["copies"].to_numpy() - 1, [(ids[:0], ids[:0])]
+        for file in files:
+            graph, data = _load(file)
+            for query, node in partners(graph, data["unit"], queries, threshold):
                 other = ids[query] != data["ids"][node]
                 query, node = query[other], node[other]
                 links = links + np.bincount(query, data["copies"][node], len(ids)).astype(np.int64)
-                pairs.append((ids[query], data["ids"][node]))
-            found, roots = _forest(*(np.concatenate(x) for x in zip(*pairs)))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([ids, found])),
-                pa.array([*links.tolist(), *[None] * len(found)], pa.int64()),
-                pa.array(np.concatenate([ids, roots]))], ["vec_id", "n_links", "root"])
-
-    (distinct.repartition(default_partitions(spark), "vec_id")
+                held.append((ids[query], data["ids"][node]))
+                if sum(len(a) for a, _ in held) > 2 * len(held[0][0]) + 10 * PAIRS:
+                    held = [_forest(*map(np.concatenate, zip(*held)))]
+        found, roots = _forest(*map(np.concatenate, zip(*held)))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([ids, found])),
+            pa.array([*links.tolist(), *[None] * len(found)], pa.int64()),
+            pa.array(np.concatenate([ids, roots]))], ["vec_id", "n_links", "root"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task's queries are held together, so that it loads each graph once.
+        held = list(batches)
+        if held:
+            table = pa.Table.from_batches(held).combine_chunks()
+            lengths = np.asarray(pc.list_value_length(table["embedding"]))
+            for length in np.unique(lengths):
+                yield look_up_all(table.filter(pa.array(lengths == length)),
+                                  [file for file, n in files if n == length])
+
+    (distinct.repartition(max(default_partitions(spark), cells // QUERY_CELLS + 1), "vec_id")
      .mapInArrow(search, "vec_id long, n_links long, root long").write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     roots = components(found.select("vec_id", "root")).withColumnRenamed("node", "first")

@@ -27,7 +27,8 @@ def docs(spark):
     near = base[3].split()
     near[10] = "changed"
     texts = [None, "", " \n\t", *base, base[1].upper(), base[2], " ".join(near), " a  b\n\nc ",
-             "é È 日本 😀", "x" * 3000, "one two", "one two"]
+             "é È 日本 😀", "x" * 3000, "one two", "one two",
+             "a <|endoftext|> b<|endoftext|>c  <|endoftext|>"]
     rows = [(i, t, "extra") for i, t in enumerate(texts)]
     return spark.createDataFrame([*rows, rows[4]], SCHEMA).cache()
 
@@ -130,7 +131,8 @@ def test_similar_vectors_match_brute_force(spark):
     points[100:140] = points[0] + rng.normal(size=(40, 16)) * 0.1
     points[200:210] = points[1]
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] * 16), (904, [1.0])]
-    table = spark.createDataFrame([*enumerate(points.tolist()), *odd],
+    short = [(i, [1.0, 2.0, i / 1000]) for i in (801, 802, 803)]
+    table = spark.createDataFrame([*enumerate(points.tolist()), *odd, *short],
                                   "vec_id long, embedding array<double>")
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     links = (unit @ unit.T >= vectors.THRESHOLD).sum(1) - 1
@@ -138,6 +140,20 @@ def test_similar_vectors_match_brute_force(spark):
     assert [got[i].n_links for i in range(300)] == links.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
     assert {got[i].component_id for i in range(200, 210)} == {1}
+    assert {(got[i].n_links, got[i].component_id) for i, _ in short} == {(2, 801)}
+
+
+def test_dense_groups_are_found_in_small_slices(monkeypatch):
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(size=(300, 16)),
+                             rng.normal(size=16) + rng.normal(size=(500, 16)) * 0.1])
+    unit = vectors._unit(points[rng.permutation(len(points))])
+    graph = vectors.Graph(unit.astype(np.float32))
+    monkeypatch.setattr(vectors, "BEAM_CELLS", 60_000)
+    found = [np.stack(pairs, 1) for pairs in vectors.partners(graph, unit, unit, 0.95)]
+    want = np.argwhere(unit @ unit.T >= 0.95)
+    got = np.unique(np.concatenate(found), axis=0)
+    assert len(got) >= 0.999 * len(want) and set(map(tuple, got)) <= set(map(tuple, want))
 
 
 @pytest.mark.parametrize("byte_pieces", [True, False])
@@ -170,6 +186,17 @@ def test_languages_of_held_out_documents(spark):
     assert all(r.lang_pred == languages.UNKNOWN for r in rows if not r.text)
 
 
+def test_every_text_with_a_letter_has_a_language(spark):
+    table = spark.createDataFrame([(1, "a plain text", "en"), (2, "½ ² 3", "en"), (3, "", "en"), (4, None, "en")],
+                                  "doc_id long, text string, lang string")
+    model = languages.log_likelihoods(languages.train(table))
+    found = {r.doc_id: r.lang_pred for r in languages.identify(table, *model).collect()}
+    assert found == {1: "en", 2: "und", 3: "und", 4: "und"}
+    none = languages.log_likelihoods(languages.train(table.withColumn("lang", F.lit(None).cast("string"))))
+    for known in (model, none):
+        assert [r.doc_id for r in languages.drop_unknown(table, *known).collect()] == [1]
+
+
 def test_pseudonyms_keep_formats_and_links():
     for size in (1, 2, 10, 97):
         moved = [pseudonyms.permute(i, size, b"k") for i in range(size)]
