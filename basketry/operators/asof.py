@@ -1,9 +1,11 @@
 """As-of lookups: each request sees a product as it stood when the request arrived.
 
 Requests (cart adds) and product versions share one arrival clock (``seq``).
-Instead of a range join, both are put into one stream per product ordered by
-seq, and every request takes the last version before it - a forward fill on
-the balanced ordered scan, so a hot product is split across many tasks.
+Most products never change, so their requests find the only version by a plain
+join. For the others, requests and versions are put into one stream per
+product ordered by seq, and every request takes the last version before it: a
+forward fill on the balanced ordered scan, so a hot product is split across
+many tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,21 @@ def state_before(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Requests with a non-null product_id, plus ``_at``: the product's last version
     with from_seq < seq (NULL when the product did not exist yet)."""
     payload = [c for c in requests.columns if c not in ("product_id", "seq")]
-    reqs = requests.filter(F.col("product_id").isNotNull()).select(
+    state = F.struct(*STATE_FIELDS)
+    products = versions.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.min_by(F.struct("from_seq", state.alias("state")), "from_seq").alias("_first"))
+    known = requests.filter(F.col("product_id").isNotNull()).join(products, "product_id", "left")
+    changed = F.coalesce(F.col("_versions") > 1, F.lit(False))
+    steady = known.filter(~changed).select(
+        "product_id", "seq", *payload,
+        F.when(F.col("_first.from_seq") < F.col("seq"), F.col("_first.state")).alias("_at"))
+    moving = versions.join(products.filter("_versions > 1").select("product_id"), "product_id")
+    return steady.unionByName(_last_before(known.filter(changed), moving, payload))
+
+
+def _last_before(requests: DataFrame, versions: DataFrame, payload: list[str]) -> DataFrame:
+    reqs = requests.select(
         "product_id", "seq", F.lit(1).alias("_kind"),
         F.lit(None).cast(versions.select(F.struct(*STATE_FIELDS)).schema[0].dataType).alias("_state"),
         F.struct(*payload).alias("_req"))

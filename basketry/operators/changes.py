@@ -52,14 +52,19 @@ def _sets_column(op: Column, set_fields: Column) -> Column:
             .otherwise(F.array(*[F.lit(f) for f in VALUE_FIELDS])))
 
 
-def assign_insert_ids(products: DataFrame, commands: DataFrame,
-                      last_id: int | None = None) -> DataFrame:
-    """seq and the new product_id of every insert, consecutive after the largest id
+def numbered_inserts(products: DataFrame, commands: DataFrame,
+                     last_id: int | None = None) -> DataFrame:
+    """Every insert with its new product_id, consecutive after the largest id
     (or after ``last_id``, the last id already handed out)."""
-    inserts = commands.filter(F.col("op") == F.lit("insert")).select("seq")
+    inserts = commands.filter(F.col("op") == F.lit("insert"))
     return next_ids(inserts, products, "product_id", "seq", "product_id", last_id)
 
 
+def assign_insert_ids(products: DataFrame, commands: DataFrame) -> DataFrame:
+    """seq and the new product_id of every insert."""
+    return numbered_inserts(products, commands.select("seq", "op")).select("seq", "product_id")
+
+
 def _new_values(commands: DataFrame) -> DataFrame:
     """Commands with ``image`` resolved the way an update writes it."""
     image = F.when(F.col("op") == F.lit("update"), fx.resolve_image("image", "current_image"))
@@ -71,11 +76,9 @@ def creations(products: DataFrame, commands: DataFrame,
     """One row per product ever created: base rows at seq 0 and inserts with their ids."""
     base = products.select("product_id", F.lit(BASE_SEQ).cast("bigint").alias("seq"),
                            F.lit("base").alias("op"), *VALUE_FIELDS)
-    ids = assign_insert_ids(products, commands, last_id)
-    inserts = (commands.filter(F.col("op") == F.lit("insert")).drop("product_id")
-                       .join(ids, "seq")
-                       .select("product_id", "seq", "op", *VALUE_FIELDS))
-    return base.unionByName(inserts)
+    columns = ["product_id", "seq", "op", *VALUE_FIELDS]
+    inserts = numbered_inserts(products, commands.select(*columns), last_id)
+    return base.unionByName(inserts.select(*columns))
 
 
 def live_intervals(created: DataFrame, commands: DataFrame) -> DataFrame:
@@ -99,7 +102,6 @@ def classify(products: DataFrame, commands: DataFrame,
     cmds = _new_values(commands)
     created = creations(products, cmds, last_id)
     spans = live_intervals(created, cmds)
-    ids = created.filter(F.col("op") == F.lit("insert")).select("seq", F.col("product_id").alias("_new_id"))
     others = cmds.filter(F.col("op") != F.lit("insert"))
     labelled = others.join(spans, "product_id", "left")
     seq, born, gone = F.col("seq"), F.col("created_seq"), F.col("deleted_seq")
@@ -115,11 +117,9 @@ def classify(products: DataFrame, commands: DataFrame,
                            F.when(is_delete, F.array().cast("array<string>"))
                             .otherwise(sets).alias("sets"),
                            status.alias("status"))
-    inserts = (cmds.filter(F.col("op") == F.lit("insert")).drop("product_id")
-                   .join(ids, "seq")
-                   .select("seq", "op", F.col("_new_id").alias("product_id"), *VALUE_FIELDS,
-                           F.array(*[F.lit(f) for f in VALUE_FIELDS]).alias("sets"),
-                           F.lit("ok").alias("status")))
+    inserts = created.filter(F.col("op") == F.lit("insert")).select(
+        "seq", "op", "product_id", *VALUE_FIELDS,
+        F.array(*[F.lit(f) for f in VALUE_FIELDS]).alias("sets"), F.lit("ok").alias("status"))
     return labelled.unionByName(inserts)
 
 
@@ -256,9 +256,7 @@ def validate_products(commands: DataFrame) -> DataFrame:
 
 def insert_products(products: DataFrame, commands: DataFrame) -> DataFrame:
     """The catalogue plus every insert with its new id (other commands ignored)."""
-    ids = assign_insert_ids(products, commands)
-    new = (commands.filter(F.col("op") == F.lit("insert")).drop("product_id")
-                   .join(ids, "seq").select("product_id", *VALUE_FIELDS))
+    new = numbered_inserts(products, commands).select("product_id", *VALUE_FIELDS)
     return products.select("product_id", *VALUE_FIELDS).unionByName(new)
 
 

@@ -29,14 +29,21 @@ def distinct_files(files: DataFrame) -> DataFrame:
 def ingest_images(files: DataFrame) -> DataFrame:
     """One row per file name: the latest upload (ties to the greater path) and copies.
 
-    ``max_by`` and the distinct count both combine map-side, so a name with
-    very many copies does not gather them in one task.
+    The winners are chosen without looking at any picture. Only their content
+    is fetched then.
     """
-    named = files.withColumn("file_name", file_name())
-    latest = named.groupBy("file_name").agg(
-        F.max_by(F.struct(*FILE_COLUMNS), F.struct("modificationTime", "path")).alias("f"),
-        F.countDistinct("path").alias("copies"))
-    return latest.select("file_name", *[F.col(f"f.{c}").alias(c) for c in FILE_COLUMNS], "copies")
+    facts = ["path", "modificationTime", "length"]
+    listed = (files.select(*facts, file_name().alias("file_name")).groupBy("file_name", *facts)
+              .agg(F.count(F.lit(1)).alias("times")))
+    latest = listed.groupBy("file_name").agg(
+        F.max_by(F.struct(*facts, "times"), F.struct("modificationTime", "path")).alias("f"),
+        F.count(F.lit(1)).alias("copies")).select("file_name", "f.*", "copies")
+    found = latest.join(files.select("path", "content"), "path").select(
+        "file_name", *FILE_COLUMNS, "copies", "times")
+    # A winner that is listed more than once has come with as many equal rows.
+    if not latest.where("times > 1").isEmpty():
+        found = found.where("times = 1").unionByName(found.where("times > 1").dropDuplicates(["path"]))
+    return found.drop("times")
 
 
 def orphan_image_files(files: DataFrame, products: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ See :mod:`basketry.plans.carts` for conventions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,16 @@ from basketry.sources import read_table, write_tables
 from basketry.operators.deliveries import one_per_delivery
 
 
-def _sessionized(spark: SparkSession, root: str, ttl: str = sessions.DEFAULT_TTL) -> DataFrame:
-    return sessions.sessionize(read_table(spark, root, "session_events"), ttl)
+# What the sessions and their users follow from, and what only adds and writes need.
+EVENT_COLUMNS = ["session_id", "seq", "ts", "route", "user_id", "role"]
+REQUEST_COLUMNS = ["product_id", "quantity_raw"]
+
+
+def _sessionized(spark: SparkSession, root: str, ttl: str = sessions.DEFAULT_TTL,
+                 extra: Sequence[str] = ()) -> DataFrame:
+    # Columns that nobody needs would be compared, shuffled and kept all the same.
+    events = read_table(spark, root, "session_events").select(*EVENT_COLUMNS, *extra)
+    return sessions.sessionize(events, ttl)
 
 
 def sessionized_sql(ttl: str = sessions.DEFAULT_TTL) -> str:
@@ -59,7 +69,7 @@ ATTACH_SESSION_USER_SQL = (f"SELECT seq, session_id, session_no, session_user_id
 
 
 def _authorized(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.authorize_requests(_sessionized(spark, root),
+    return sessions.authorize_requests(_sessionized(spark, root, extra=["product_id"]),
                                        read_table(spark, root, "route_guards"))
 
 
@@ -185,7 +195,7 @@ def replayed_adds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """(sessionized log, its accepted adds with product, price and account)."""
     # Every session and the priced adds both come from the sessionized log:
     # persist it so the ordered scan runs once.
-    sess = _sessionized(spark, root).persist()
+    sess = _sessionized(spark, root, extra=REQUEST_COLUMNS).persist()
     priced = sessions.price_session_adds(sessions.allowed_adds(sess),
                                          read_table(spark, root, "products"))
     return sess, priced
@@ -249,7 +259,7 @@ FROM ({REPLAY_LINES_SQL}) l GROUP BY session_id, session_no
 
 def refused_anonymous_adds(spark: SparkSession, root: str) -> DataFrame:
     """Add-to-cart requests the login guard refused because no user was logged in."""
-    return sessions.refused_anonymous_adds(_sessionized(spark, root))
+    return sessions.refused_anonymous_adds(_sessionized(spark, root, extra=REQUEST_COLUMNS))
 
 
 REFUSED_ANONYMOUS_ADDS_SQL = f"""

@@ -144,11 +144,12 @@ def stream_ingest_images(spark: SparkSession, source: StreamSource, out: str) ->
 
 def read_image_catalogue(spark: SparkSession, path: str) -> DataFrame:
     parts = common.read_batches(spark, path, IMAGE_PARTIALS)
-    cols = ["path", "modificationTime", "length", "content"]
+    # Pictures stay where they are until their batch is known to hold the latest.
     best = parts.groupBy("file_name").agg(
-        F.max_by(F.struct(*cols), F.struct("modificationTime", "path")).alias("f"),
+        F.max_by(common.BATCH, F.struct("modificationTime", "path")).alias(common.BATCH),
         F.sum("copies").cast("bigint").alias("copies"))
-    return best.select("file_name", *[F.col(f"f.{c}").alias(c) for c in cols], "copies")
+    return (parts.drop("copies").join(best, ["file_name", common.BATCH])
+            .select("file_name", *images.FILE_COLUMNS, "copies"))
 
 
 # ---- Tables published as a new version per micro-batch.

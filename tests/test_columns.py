@@ -69,3 +69,9 @@ def test_landing_page(spark):
     df = spark.createDataFrame([("user",), ("user ",), ("admin",), ("Admin",), (None,)], "r string")
     got = [r[0] for r in df.select(fx.landing_page("r")).collect()]
     assert got == ["/shopping", "/inventory", "/inventory", "/inventory", "/inventory"]
+
+
+def test_price_text(spark):
+    df = spark.createDataFrame([("1.5",), (" 2.00 ",), ("",), ("abc",), ("12345678901",), (None,)], "p string")
+    got = [r[0] for r in df.select(fx.parse_price("p")).collect()]
+    assert list(map(str, got)) == ["1.50", "2.00", "None", "None", "None", "None"]

@@ -1,8 +1,11 @@
 """Physical plans: filters and column pruning reach the scan, batch jobs stay in
 the JVM (no Python UDF), and hot keys do not end up in one window partition."""
 
+from basketry.operators import asof, images
 from basketry.plans import carts, catalog, changes, sessions
+from basketry.sources import schemas
 from tests.oracle import data_dir
+from tests.tables import d, minute
 
 
 def plan(df) -> str:
@@ -52,3 +55,23 @@ def test_repeated_deliveries_are_dropped_by_hashing(spark):
     summary.count()
     text = plan(summary)
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_pictures_are_fetched_after_the_latest_are_known(spark, tmp_path):
+    rows = [(f"a/{i}.png", minute(i), 1, b"x") for i in range(5)]
+    files = spark.createDataFrame(rows, schemas.IMAGE_FILES)
+    files.write.parquet(str(tmp_path / "files"))
+    text = plan(images.ingest_images(spark.read.parquet(str(tmp_path / "files"))))
+    aggregates = [line for line in text.split("\n") if "Aggregate" in line]
+    assert aggregates and not any("content" in line for line in aggregates)
+
+
+def test_only_changed_products_are_scanned_for_prices(spark):
+    """With one version of each product, the as-of lookup is a plain join without rows to order."""
+    adds = spark.createDataFrame([(2, 1, "s", "1"), (5, 1, "s", "1")],
+                                 "seq long, product_id long, session_id string, quantity_raw string")
+    versions = spark.createDataFrame([(1, 3, False, "p", d("1.00"), None)],
+                                     "product_id long, from_seq long, deleted boolean, product_name string, "
+                                     "price decimal(12,2), image string")
+    got = {r.seq: r["_at"] for r in asof.state_before(adds, versions).collect()}
+    assert got[2] is None and got[5].product_name == "p"
