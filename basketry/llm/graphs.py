@@ -9,8 +9,11 @@ BUILD_BEAM = 64
 BATCH = 512
 TOP = 256
 THINNING = 16
-# Nodes that a query opens in one step.
+# Nodes that a query opens in one step, and the least part of its beam that these are.
 OPENED = 4
+OPENED_PART = 16
+# Components compared at once.
+SCORED_CELLS = 8_000_000
 SEEN_CELLS = 64_000_000
 
 
@@ -111,10 +114,10 @@ class Graph:
         seen = np.zeros((count, len(links) + 1), bool)
         seen[np.arange(count)[:, None], ids] = True
         seen[:, -1] = True
-        active = np.arange(count)
+        active, wide = np.arange(count), max(OPENED, beam // OPENED_PART)
         while len(active):
             # Places are in falling order, so the first unopened ones are the best.
-            places = np.argsort(opened[active], axis=1, kind="stable")[:, :OPENED]
+            places = np.argsort(opened[active], axis=1, kind="stable")[:, :wide]
             fresh = ~np.take_along_axis(opened[active], places, 1)
             active, places, fresh = (x[fresh.any(1)] for x in (active, places, fresh))
             if not len(active):
@@ -128,8 +131,10 @@ class Graph:
             seen[active[:, None], near] = True
             row, column = np.nonzero(new)
             score = np.full(near.shape, -2, scores.dtype)
-            score[row, column] = np.einsum("ij,ij->i", self.vectors[near[row, column]],
-                                           queries[active[row]])
+            step = max(1, SCORED_CELLS // self.vectors.shape[1])
+            for i in range(0, len(row), step):
+                at = row[i:i + step], column[i:i + step]
+                score[at] = np.einsum("ij,ij->i", self.vectors[near[at]], queries[active[at[0]]])
             every = np.hstack([scores[active], score])
             order = np.argsort(-every, axis=1, kind="stable")[:, :beam]
             scores[active] = np.take_along_axis(every, order, 1)

@@ -32,7 +32,7 @@ SHARD_CELLS = 25_000_000
 QUERY_CELLS = 25_000_000
 BEAM = 64
 # Nodes in all beams searched at once, and pairs verified at once.
-BEAM_CELLS = 4_000_000
+BEAM_CELLS = 1_000_000
 PAIRS = 100_000
 AUDITED = 256
 RECALL = 0.99
