@@ -72,7 +72,7 @@ def split_cart_adds(adds: DataFrame, products: DataFrame) -> tuple[DataFrame, Da
     """
     a = dedupe_by_seq(adds).select("seq", "session_id", "product_id", "quantity_raw")
     cat = _catalogue_copy(products).withColumn("_found", F.lit(True))
-    joined = a.join(cat, "product_id", "left").persist()
+    joined = ordered.keep(a.join(cat, "product_id", "left"))
     priced = joined.filter(F.col("_found")).select(
         "seq", "session_id", "product_id", *PRODUCT_COPY,
         fx.cart_quantity("quantity_raw").alias("quantity"))

@@ -36,7 +36,9 @@ Usage::
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +51,29 @@ CHUNK = "_chunk"
 ColumnLike = Column | str
 
 
+_kept: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a frame that several steps read, until :func:`released` ends if inside one."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _kept.get() is not None:
+        _kept.get().append(df)
+    return df
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Release every frame kept within, as a long-running stream must after each micro-batch."""
+    token = _kept.set([])
+    try:
+        yield
+    finally:
+        for df in _kept.get():
+            df.unpersist()
+        _kept.reset(token)
+
+
 def _c(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -71,7 +96,7 @@ def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
         return tagged.checkpoint(eager=True)
-    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return keep(tagged)
 
 
 def unchunk(df: DataFrame) -> DataFrame:
@@ -200,11 +225,10 @@ def global_row_numbers(df: DataFrame, order: Sequence[str], name: str,
     """
     spark = df.sparkSession
     n = partitions or default_partitions(spark)
-    ranged = (df.repartitionByRange(n, *[F.col(o) for o in order])
-                .sortWithinPartitions(*order)
-                .withColumn(CHUNK, F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = keep(df.repartitionByRange(n, *[F.col(o) for o in order])
+                  .sortWithinPartitions(*order)
+                  .withColumn(CHUNK, F.spark_partition_id())
+                  .withColumn("_pos", F.monotonically_increasing_id()))
     counts = ranged.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         CHUNK, F.coalesce(F.sum("_rows").over(

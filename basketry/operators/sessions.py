@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,12 +85,11 @@ def sessionize(events: DataFrame, ttl: str | dt.timedelta = DEFAULT_TTL,
     local = local.select("*", copy.alias("_copy"), breaks.alias("_b"), login.alias("_login_here"))
     # The window output feeds both the chunk summaries and the final rows:
     # persisted, it is computed once, and both see the same range cut.
-    local = local.select(
+    local = ordered.keep(local.select(
         "*",
         F.sum(F.col("_b").cast("int")).over(upto).alias("_nb"),
         F.last("_login_here", ignorenulls=True).over(before).alias("_login_local"),
-        F.last(F.when(F.col("_b"), at), ignorenulls=True).over(upto).alias("_start_local")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        F.last(F.when(F.col("_b"), at), ignorenulls=True).over(upto).alias("_start_local")))
 
     summary = local.groupBy(part, *keys).agg(
         F.min_by(at, at).alias("_first"),

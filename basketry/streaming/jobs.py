@@ -8,26 +8,26 @@ checkpoint to resume where it left off, without loss or double counting.
 
 Repeated deliveries (rows sharing a seq) are dropped with streaming
 deduplication. For streams without an event-time column that state keeps
-every seq seen; the request-log streams instead bound it with a watermark.
+every seq seen; the request-log streams instead drop what is older than any
+row that may still come.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketry import functions as fx
-from basketry.operators import accounts, carts, changes, images, sessions
+from basketry.operators import accounts, carts, changes, images, ordered, sessions
 from basketry.operators.deliveries import one_per_delivery
 from basketry.sources import schemas
-from basketry.streaming import common, session_state
+from basketry.streaming import common, session_log
 
-# Rows arrive up to 6 hours late; a row exactly at the watermark would be dropped.
-LATENESS = "6 hours 1 second"
+# Rows arrive up to 6 hours late; one that is exactly so late must not be settled yet.
+LATENESS = dt.timedelta(hours=6, seconds=1)
 
 
 @dataclass
@@ -83,6 +83,7 @@ def stream_cart_summary(spark: SparkSession, source: StreamSource, products: Dat
     """
     adds = one_per_delivery(source.read(spark, schemas.CART_ADDS))
 
+    @ordered.released()
     def write(batch: DataFrame, batch_id: int) -> None:
         priced, rejected = carts.split_cart_adds(batch, products)
         partial = carts.cart_summary(priced).select("session_id", "item_count", "subtotal")
@@ -135,6 +136,7 @@ def stream_ingest_images(spark: SparkSession, source: StreamSource, out: str) ->
     """
     files = one_per_delivery(source.read(spark, schemas.IMAGE_FILES), "path")
 
+    @ordered.released()
     def write(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(images.ingest_images(batch), f"{out}/catalogue", batch_id)
 
@@ -173,6 +175,7 @@ def stream_product_changes(spark: SparkSession, source: StreamSource, products:
     commands = one_per_delivery(source.read(spark, schemas.PRODUCT_CHANGES))
     start_last = products.select(F.coalesce(F.max("product_id"), F.lit(0)).cast("bigint")).first()[0]
 
+    @ordered.released()
     def write(batch: DataFrame, batch_id: int) -> None:
         prev = common.read_manifest(spark, out, batch_id, PRODUCT_MANIFEST)
         if prev is None:
@@ -213,6 +216,7 @@ def stream_register_users(spark: SparkSession, source: StreamSource, users: Data
     forms = one_per_delivery(source.read(spark, schemas.REGISTRATIONS))
     start_last = users.select(F.coalesce(F.max("user_id"), F.lit(0)).cast("bigint")).first()[0]
 
+    @ordered.released()
     def write(batch: DataFrame, batch_id: int) -> None:
         prev = common.read_manifest(spark, out, batch_id, USER_MANIFEST)
         last_id = start_last if prev is None else prev["last_id"]
@@ -231,23 +235,7 @@ def stream_register_users(spark: SparkSession, source: StreamSource, users: Data
     return base.unionByName(added.select(*accounts.USER_COLUMNS))
 
 
-# ---- Per-session state over the request log.
-
-def _session_input(events: DataFrame, guards: DataFrame, products: DataFrame) -> DataFrame:
-    """Events with what the session state needs: the route's guard and, for
-    add-to-cart rows, whether the product exists, its price and the quantity."""
-    policy = guards.select("route", "guard")
-    catalogue = products.select("product_id", "price", F.lit(True).alias("found"))
-    adds = (events.filter(F.col("route") == F.lit(sessions.ADD_TO_CART))
-                  .join(catalogue, "product_id", "left"))
-    others = (events.filter(F.col("route") != F.lit(sessions.ADD_TO_CART))
-                    .withColumn("price", F.lit(None).cast("decimal(12,2)"))
-                    .withColumn("found", F.lit(None).cast("boolean")))
-    rows = adds.unionByName(others).join(policy, "route", "left")
-    return rows.select("session_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "route",
-                       "user_id", "role", "guard", F.coalesce("found", F.lit(False)).alias("found"),
-                       "price", fx.cart_quantity("quantity_raw").alias("quantity"))
-
+# ---- Sessions over the request log.
 
 SESSION_KEYS = {"sessions": ["seq"], "access": ["seq"], "carts": ["session_id", "session_no"]}
 
@@ -255,20 +243,15 @@ SESSION_KEYS = {"sessions": ["seq"], "access": ["seq"], "carts": ["session_id",
 def stream_session_events(spark: SparkSession, source: StreamSource, mode: str, out: str, *,
                           guards: DataFrame, products: DataFrame,
                           ttl: str = sessions.DEFAULT_TTL,
-                          lateness: str = LATENESS) -> DataFrame:
-    """Run the per-session state over the request log stream; see :mod:`session_state`.
+                          lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """Follow the sessions of the request log as it streams in; see :mod:`session_log`.
 
     mode 'sessions' numbers every event's session, 'access' decides every
-    request, 'carts' emits one cart per numbered session when it ends (and
-    provisional values until then). Results are read back from the changelog.
+    request, 'carts' keeps one cart per numbered session. Results are read
+    back from the changelog.
     """
-    events = source.read(spark, schemas.SESSION_EVENTS).withWatermark("ts", lateness)
-    prepared = _session_input(events, guards, products)
-    fn = session_state.make_state_function(mode, sessions.ttl_micros(ttl))
-    schema = session_state.OUTPUTS[mode]
-    result = prepared.groupBy("session_id").applyInPandasWithState(
-        fn, schema, session_state.STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    common.run_to_end(result.writeStream.outputMode("update")
-                      .foreachBatch(common.changelog_writer(f"{out}/log")), f"{out}/_checkpoint")
+    events = source.read(spark, schemas.SESSION_EVENTS)
+    write = session_log.batch_writer(spark, mode, out, guards, products, ttl, lateness)
+    common.run_to_end(events.writeStream.foreachBatch(write), f"{out}/_checkpoint")
     live = "live" if mode == "carts" else None
-    return common.read_changelog(spark, f"{out}/log", SESSION_KEYS[mode], schema, live)
+    return common.read_changelog(spark, f"{out}/log", SESSION_KEYS[mode], session_log.OUTPUTS[mode], live)

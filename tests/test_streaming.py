@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketry.plans import accounts, carts, changes, images, sessions
-from basketry.sources import read_table
+from basketry.sources import read_table, schemas
 from basketry.streaming import jobs
 from basketry.streaming.jobs import StreamSource
 from tests.oracle import data_dir, rows_of_spark
+from tests.tables import CATALOGUE, GUARDS, minute
 
 PARTS = 4
 
@@ -104,3 +105,30 @@ def test_session_streams(spark, root, mode):
     expected = {"sessions": sessions.sessionize, "access": sessions.authorize_requests,
                 "carts": sessions.replay_carts}[mode](spark, root)
     same(got, expected)
+
+
+def test_late_requests_join_sessions_shown_before(spark):
+    """Requests that arrive six hours late fill the gap between two sessions, one of which goes away."""
+    def request(seq, minutes, route, **more):
+        row = dict.fromkeys(schemas.SESSION_EVENTS.names) | {"session_id": "s", "seq": seq, "route": route}
+        return tuple((row | {"ts": minute(minutes)} | more).values())
+
+    add = {"product_id": 1, "quantity_raw": "2"}
+    files = [[request(1, 0, "POST /login", user_id=7, role="user"), request(2, 5, "POST /add-to-cart/:id", **add),
+              request(3, 360, "GET /cart")],
+             [request(4, 0, "GET /shopping"), request(5, 100, "GET /shopping"), request(6, 200, "GET /shopping"),
+              request(7, 300, "POST /add-to-cart/:id", **add)],
+             [request(8, 900, "GET /"), request(7, 300, "POST /add-to-cart/:id", **add)],
+             [request(9, 2000, "POST /login", user_id=7, role="user"), request(10, 2001, "POST /add-to-cart/:id", **add)]]
+    products = spark.createDataFrame(CATALOGUE, schemas.PRODUCTS)
+    guards = spark.createDataFrame(GUARDS, schemas.ROUTE_GUARDS)
+    landing, out = tempfile.mkdtemp(prefix="basketry-landing-"), tempfile.mkdtemp(prefix="basketry-out-")
+    carts_after = []
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.SESSION_EVENTS).coalesce(1).write.parquet(f"{landing}/{i}")
+        got = jobs.stream_session_events(spark, StreamSource(f"{landing}/*"), "carts", out, guards=guards,
+                                         products=products, ttl="2 hours")
+        carts_after.append(sorted((r.session_no, r.item_count, str(r.total)) for r in got.collect()))
+    assert carts_after == [[(1, 1, "3.00"), (2, 0, "0.00")], [(1, 2, "6.00")],
+                           [(1, 2, "6.00"), (2, 0, "0.00")],
+                           [(1, 2, "6.00"), (2, 0, "0.00"), (3, 1, "3.00")]]
