@@ -1,5 +1,5 @@
 """How shoppers move through the shop: the path to a filled cart, carts passed on
-between accounts, and how accounts compare.
+between accounts, how accounts compare and come back, and what prices do.
 
 All of it works on the sessionized request log (see
 :mod:`basketry.operators.sessions`). Order-dependent steps run on chunks of a
@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import functions as fx
-from basketry.operators import ordered
+from basketry.operators import asof, ordered
 from basketry.operators.sessions import ADD_TO_CART, ORDER, allowed_adds, is_successful_login
 
 SESSION = ["session_id", "session_no"]
+PRODUCT_PAGE = "GET /product/:id"
 STEPS = ["visit", "login", "shopping", "add", "cart"]
 
 
@@ -135,3 +136,47 @@ def score_customers(priced: DataFrame) -> DataFrame:
     for name, figure in ratings.items():
         scored = rate_by_rank(scored, "user_id", figure, name)
     return scored
+
+
+def account_retention(sessionized: DataFrame) -> DataFrame:
+    """Per week in which accounts were first active, how many are active in each later week.
+
+    An account is active in a week when it makes a request or logs in. Weeks
+    start on Monday (UTC) and run to the log's last one, idle weeks included.
+    """
+    def monday(day: Column) -> Column:
+        return F.date_sub(day, F.weekday(day))
+
+    # A login that changes the account is a request of the one before, too.
+    accounts = F.array_compact(F.array("session_user_id", F.when(is_successful_login(), F.col("user_id"))))
+    seen = (sessionized.select(F.explode(accounts).alias("user_id"), monday(fx.utc_date("ts")).alias("week"))
+            .groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
+            .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+            .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active")))
+    last = sessionized.select(monday(fx.utc_date(F.max("ts")))).scalar()
+    cohorts = (seen.where("week = cohort_week").select("cohort_week", F.col("active").alias("accounts"))
+               .withColumn("last", last)
+               .withColumn("week_no", F.explode(F.expr("sequence(0, cast(datediff(last, cohort_week) div 7 as int))"))))
+    active = seen.withColumn("week_no", F.expr("cast(datediff(week, cohort_week) div 7 as int)")).drop("week")
+    return (cohorts.join(active, ["cohort_week", "week_no"], "left")
+            .withColumn("active", F.coalesce("active", F.lit(0)))
+            .select("cohort_week", "week_no", "accounts", "active",
+                    (F.col("active") / F.col("accounts")).alias("share")))
+
+
+def price_response(sessionized: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per product and price, the sessions that opened its page and those that also put it in the cart.
+
+    ``versions`` tells what a product cost when each request came in. Requests
+    for products that did not exist then, or without an account, don't count.
+    """
+    asked = (sessionized.where(F.col("route").isin(PRODUCT_PAGE, ADD_TO_CART)
+                               & F.col("session_user_id").isNotNull())
+             .select("seq", "product_id", *SESSION, "route"))
+    met = asof.accepted(asof.state_before(asked, versions))
+    per_session = met.groupBy("product_id", "price", *SESSION).agg(
+        F.bool_or(F.col("route") == PRODUCT_PAGE).alias("viewed"),
+        F.bool_or(F.col("route") == ADD_TO_CART).alias("added")).where("viewed")
+    return (per_session.groupBy("product_id", "price")
+            .agg(F.count(F.lit(1)).alias("viewers"), F.count_if("added").alias("buyers"))
+            .withColumn("rate", F.col("buyers") / F.col("viewers")))

@@ -28,16 +28,20 @@ def distinct_sessions_per_product(priced: DataFrame,
 
 def cart_total_quantiles(summary: DataFrame, quantiles: list[float] = QUANTILES,
                          accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """quantile, an approximate cart total at that quantile, and the exact number of carts."""
-    agg = summary.agg(
-        F.percentile_approx("total", quantiles, accuracy).alias("_totals"),
-        F.count(F.lit(1)).alias("carts"))
-    qs = F.array(*[F.lit(q) for q in quantiles])
-    zipped = agg.select(F.arrays_zip(qs.alias("quantile"), F.col("_totals").alias("total")).alias("z"),
-                        "carts")
-    return zipped.select(F.explode("z").alias("p"), "carts").select(
-        F.col("p.quantile").cast("double").alias("quantile"),
-        F.col("p.total").cast("decimal(38,2)").alias("total"), "carts")
+    """quantile, a cart total near that quantile, and the exact number of carts.
+
+    The estimate works on floating-point numbers, which round very large
+    totals, so the exact total behind it is looked up.
+    """
+    rounded = F.col("total").cast("double")
+    agg = summary.agg(F.percentile_approx(rounded, quantiles, accuracy).alias("near"),
+                      F.count(F.lit(1)).alias("carts"))
+    # One row for each quantile.
+    near = agg.select(F.posexplode("near").alias("at", "near"), "carts").withColumn(
+        "quantile", F.array(*[F.lit(float(q)) for q in quantiles])[F.col("at")])
+    return (summary.select("total").join(F.broadcast(near), rounded == F.col("near"))
+            .groupBy("quantile", "carts").agg(F.min("total").cast("decimal(38,2)").alias("total"))
+            .select("quantile", "total", "carts"))
 
 
 def top_added_products(priced: DataFrame, share: float = TOP_SHARE) -> DataFrame:

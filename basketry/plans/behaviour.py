@@ -1,4 +1,4 @@
-"""Jobs on how shoppers behave: the path to a cart, carts passed on, customer scores.
+"""Jobs on how shoppers behave: the path to a cart, carts passed on, scores, retention, prices.
 See :mod:`basketry.plans.carts` for conventions.
 """
 
@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import behaviour
-from basketry.plans.sessions import REPLAY_LINES_SQL, SESSIONIZED_SQL, replayed_adds
+from basketry.plans.changes import REPLAY_SQL, Replay
+from basketry.plans.sessions import (REPLAY_LINES_SQL, SESSIONIZED_SQL, replayed_adds,
+                                     sessionized_log)
 from basketry.sources import read_table
 
 # The cart lines of the request log with the account and time of each add.
@@ -81,3 +83,44 @@ SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_add) - 1) // count(*) OVER ()
        CAST(1 + 5 * (rank() OVER (ORDER BY value) - 1) // count(*) OVER () AS INTEGER) AS value_score
 FROM a
 """
+
+
+def account_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the accounts that start in each week, how many come back in every later week."""
+    return behaviour.account_retention(sessionized_log(spark, root))
+
+
+ACCOUNT_RETENTION_SQL = f"""
+WITH s AS ({SESSIONIZED_SQL}),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM (
+        SELECT session_user_id AS user_id, ts FROM s UNION ALL
+        SELECT user_id, ts FROM s WHERE route = 'POST /login') r WHERE user_id IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM a),
+n AS (SELECT cohort_week, count(DISTINCT user_id) AS accounts FROM c GROUP BY cohort_week),
+z AS (SELECT CAST(date_trunc('week', max(ts)) AS DATE) AS last FROM s),
+w AS (SELECT n.*, unnest(range(0, date_diff('day', cohort_week, last) // 7 + 1)) AS week_no FROM n, z)
+SELECT w.cohort_week, CAST(w.week_no AS INTEGER) AS week_no, w.accounts, count(c.user_id) AS active,
+       count(c.user_id) / w.accounts AS share
+FROM w LEFT JOIN c ON c.cohort_week = w.cohort_week AND date_diff('day', c.cohort_week, c.week) = 7 * w.week_no
+GROUP BY w.cohort_week, w.week_no, w.accounts
+"""
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    """How often shoppers who open a product's page also buy it, at each price it has had."""
+    return behaviour.price_response(sessionized_log(spark, root, extra=["product_id"]),
+                                    Replay.of(spark, root).version_rows())
+
+
+PRICE_RESPONSE_SQL = REPLAY_SQL + f""",
+s AS ({SESSIONIZED_SQL}),
+r AS (SELECT s.product_id, v.price, session_id, session_no, route, v.from_seq, v.deleted
+      FROM s ASOF LEFT JOIN vers v ON s.product_id = v.product_id AND s.seq > v.from_seq
+      WHERE session_user_id IS NOT NULL AND route IN ('GET /product/:id', 'POST /add-to-cart/:id')),
+p AS (SELECT product_id, price, session_id, session_no, bool_or(route LIKE 'GET%') AS viewed,
+             bool_or(route LIKE 'POST%') AS added
+      FROM r WHERE from_seq IS NOT NULL AND NOT deleted GROUP BY ALL)
+SELECT product_id, price, count(*) AS viewers, count(*) FILTER (WHERE added) AS buyers,
+       count(*) FILTER (WHERE added) / count(*) AS rate
+FROM p WHERE viewed GROUP BY product_id, price
+"""

@@ -33,8 +33,7 @@ class Replay:
         self.products = products
         # The command log feeds several branches (inserts, deletes, the rest).
         self.commands = commands.persist()
-        # Reused by every output; persisted so it is computed once. A lost
-        # block is recomputed from checkpointed chunks, so it comes out the same.
+        # Reused by every output; persisted so it is computed once.
         self.classified = changes.classify(products, self.commands).persist()
         self._states: DataFrame | None = None
         self._versions: DataFrame | None = None

@@ -21,8 +21,9 @@ EVENT_COLUMNS = ["session_id", "seq", "ts", "route", "user_id", "role"]
 REQUEST_COLUMNS = ["product_id", "quantity_raw"]
 
 
-def _sessionized(spark: SparkSession, root: str, ttl: str = sessions.DEFAULT_TTL,
-                 extra: Sequence[str] = ()) -> DataFrame:
+def sessionized_log(spark: SparkSession, root: str, ttl: str = sessions.DEFAULT_TTL,
+                    extra: Sequence[str] = ()) -> DataFrame:
+    """Every request with its session and account, and the ``extra`` columns of the log."""
     # Columns that nobody needs would be compared, shuffled and kept all the same.
     events = read_table(spark, root, "session_events").select(*EVENT_COLUMNS, *extra)
     return sessions.sessionize(events, ttl)
@@ -53,7 +54,7 @@ SESSIONIZED_SQL = sessionized_sql()
 
 def sessionize(spark: SparkSession, root: str, ttl: str = sessions.DEFAULT_TTL) -> DataFrame:
     """Number the sessions of each browser session (logout or ttl of inactivity ends one)."""
-    return sessions.session_numbers(_sessionized(spark, root, ttl))
+    return sessions.session_numbers(sessionized_log(spark, root, ttl))
 
 
 SESSIONIZE_SQL = f"SELECT seq, session_id, ts, route, session_no FROM ({SESSIONIZED_SQL}) s"
@@ -61,7 +62,7 @@ SESSIONIZE_SQL = f"SELECT seq, session_id, ts, route, session_no FROM ({SESSIONI
 
 def attach_session_user(spark: SparkSession, root: str) -> DataFrame:
     """The account logged in for each request's session at that moment."""
-    return sessions.attach_session_user(_sessionized(spark, root))
+    return sessions.attach_session_user(sessionized_log(spark, root))
 
 
 ATTACH_SESSION_USER_SQL = (f"SELECT seq, session_id, session_no, session_user_id AS user_id, "
@@ -69,7 +70,7 @@ ATTACH_SESSION_USER_SQL = (f"SELECT seq, session_id, session_no, session_user_id
 
 
 def _authorized(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.authorize_requests(_sessionized(spark, root, extra=["product_id"]),
+    return sessions.authorize_requests(sessionized_log(spark, root, extra=["product_id"]),
                                        read_table(spark, root, "route_guards"))
 
 
@@ -131,7 +132,7 @@ FROM session_events WHERE route = 'POST /login' AND user_id IS NOT NULL
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every session's span, activity, last user and how it ended."""
-    return sessions.session_summary(_sessionized(spark, root))
+    return sessions.session_summary(sessionized_log(spark, root))
 
 
 SESSION_SUMMARY_SQL = f"""
@@ -152,7 +153,7 @@ FROM g
 
 def user_login_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per account: successful logins, sessions used, first and last login, roles seen."""
-    return sessions.user_login_activity(_sessionized(spark, root))
+    return sessions.user_login_activity(sessionized_log(spark, root))
 
 
 USER_LOGIN_ACTIVITY_SQL = f"""
@@ -195,7 +196,7 @@ def replayed_adds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """(sessionized log, its accepted adds with product, price and account)."""
     # Every session and the priced adds both come from the sessionized log:
     # persist it so the ordered scan runs once.
-    sess = _sessionized(spark, root, extra=REQUEST_COLUMNS).persist()
+    sess = sessionized_log(spark, root, extra=REQUEST_COLUMNS).persist()
     priced = sessions.price_session_adds(sessions.allowed_adds(sess),
                                          read_table(spark, root, "products"))
     return sess, priced
@@ -259,7 +260,7 @@ FROM ({REPLAY_LINES_SQL}) l GROUP BY session_id, session_no
 
 def refused_anonymous_adds(spark: SparkSession, root: str) -> DataFrame:
     """Add-to-cart requests the login guard refused because no user was logged in."""
-    return sessions.refused_anonymous_adds(_sessionized(spark, root, extra=REQUEST_COLUMNS))
+    return sessions.refused_anonymous_adds(sessionized_log(spark, root, extra=REQUEST_COLUMNS))
 
 
 REFUSED_ANONYMOUS_ADDS_SQL = f"""

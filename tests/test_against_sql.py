@@ -9,7 +9,7 @@ import pytest
 from tests.oracle import assert_same, data_dir
 
 MODULES = ["carts", "catalog", "accounts", "sessions", "changes", "images", "stock", "behaviour",
-           "demand"]
+           "demand", "erasure"]
 
 
 def _cases():

@@ -1,10 +1,12 @@
 """Approximate answers stay within their stated bounds of the exact ones."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators.estimates import cart_total_quantiles
 from basketry.plans import carts, estimates
 from tests.oracle import data_dir
 
@@ -37,3 +39,10 @@ def test_estimates_within_bounds(spark, scale):
     for pid, r in top.items():
         assert abs(r.adds_estimate - adds[pid]) <= 0.001 * total
         assert r.share == pytest.approx(r.adds_estimate / total)
+
+
+def test_quantiles_of_huge_totals_are_exact(spark):
+    huge = [Decimal(10) ** 30 + Decimal(i) / 100 for i in range(1, 10)]
+    summary = spark.createDataFrame([(x,) for x in huge], "total decimal(38,2)")
+    got = cart_total_quantiles(summary).collect()
+    assert [r.carts for r in got] == [9] * 3 and all(r.total in huge for r in got)
