@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ WORD_END, BYTE_END = 1, 0
 HELD_OUT = 5
 # Target shares of the training mix.
 MIX = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
-PSEUDONYM_KEY = b"basketry"
+# The session setting that holds the secret key of pseudonyms.
+PSEUDONYM_KEY = "spark.basketry.pseudonymKey"
 
 MARK_EXACT_COPIES_SQL = """
 WITH normal AS (
@@ -113,8 +115,14 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymise_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Replace personal data in every document by linked pseudonyms."""
-    return pseudonyms.pseudonymise_documents(_read(spark, root, "documents"), PSEUDONYM_KEY)
+    """Replace personal data in every document by linked pseudonyms.
+
+    Whoever has the key (up to 64 bytes) can reverse them. It comes from the session setting
+    PSEUDONYM_KEY; without one, this run makes up a key that nobody keeps.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    return pseudonyms.pseudonymise_documents(_read(spark, root, "documents"),
+                                             key.encode() if key else secrets.token_bytes(32))
 
 
 def quality_domains(spark: SparkSession, root: str) -> DataFrame:

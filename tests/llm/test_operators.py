@@ -213,6 +213,18 @@ def test_pseudonyms_keep_formats_and_links():
     assert pseudonyms.pseudonymise(clean, b"k") == (clean, [])
 
 
+def test_pseudonyms_depend_on_the_sessions_key(spark, small_root):
+    def texts():
+        return [r.text for r in queries.pseudonymise_texts(spark, small_root).orderBy("doc_id").collect()]
+
+    assert texts() != texts()
+    spark.conf.set(queries.PSEUDONYM_KEY, "made up for the test")
+    try:
+        assert texts() == texts()
+    finally:
+        spark.conf.unset(queries.PSEUDONYM_KEY)
+
+
 def test_pseudonyms_replace_keys_without_a_sign():
     # The key is made up for the test.
     secret = "04dbeb" * 6
