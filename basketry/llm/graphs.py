@@ -1,139 +1,55 @@
-"""A hierarchical navigable small-world graph over unit vectors, searched in batches."""
+"""A two-level search graph over unit vectors, searched in batches."""
 
 from __future__ import annotations
 
 import numpy as np
 
-LINKS = 24
-BUILD_BEAM = 64
-BATCH = 512
-TOP = 256
-THINNING = 16
-# Nodes that a query opens in one step.
-OPENED = 4
-SEEN_CELLS = 64_000_000
-
-
-def _ranked(ids: np.ndarray, scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
-    return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
+# Graphs of up to so many vectors have one centre only, so that all are compared.
+SMALL = 1024
+CENTRES = 4.0
+ROUNDS = 2
+SCORES = 4_000_000
 
 
 class Graph:
-    """Vectors in random order; the first 1/16 of them also form the next level, and so on.
+    """Centres, each linked to the vectors that are closest to it.
 
-    The top level is small enough to be compared whole. A search starts from
-    the best nodes found there and descends, keeping a beam of the best nodes
-    met and opening their neighbours until the beam has none unopened.
+    The number of centres grows with the square root of the number of vectors,
+    and so does the number of vectors at a centre. The first vectors are the
+    first centres, so they should come in random order.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = vectors
-        sizes = [len(vectors)]
-        while sizes[-1] > TOP:
-            sizes.append(max(TOP, sizes[-1] // THINNING))
-        self.top = sizes.pop()
-        self.levels: list[np.ndarray] = []
-        for size in reversed(sizes):
-            links = np.full((size, LINKS), -1, np.int32)
-            self._extend(links, 0, min(size, self.top))
-            self.levels.append(links)
-            for start in range(self.top, size, BATCH):
-                self._extend(links, start, min(start + BATCH, size))
-
-    def _extend(self, links: np.ndarray, start: int, end: int) -> None:
-        """Link nodes ``start`` .. ``end`` - 1 to each other and to those before them."""
-        new = np.arange(start, end)
-        scores = self.vectors[new] @ self.vectors[new].T
-        np.fill_diagonal(scores, -2)
-        near, score = _ranked(np.broadcast_to(new, scores.shape), scores, BUILD_BEAM)
-        if start:
-            found, value = self.search(self.vectors[new], BUILD_BEAM)
-            near, score = _ranked(np.hstack([near, found]), np.hstack([score, value]), BUILD_BEAM)
-        links[new] = chosen = self._diverse(near, score)
-        # The other direction: each target picks again from its old and new neighbours.
-        source, target = np.repeat(new, LINKS), chosen.ravel()
-        source, target = source[target >= 0], target[target >= 0]
-        value = np.einsum("ij,ij->i", self.vectors[source], self.vectors[target])
-        order = np.lexsort((-value, target))
-        source, target = source[order], target[order]
-        targets, first, counts = np.unique(target, return_index=True, return_counts=True)
-        place = np.arange(len(target)) - np.repeat(first, counts)
-        row = np.repeat(np.arange(len(targets)), counts)
-        fits = place < LINKS
-        more = np.full((len(targets), LINKS), -1, np.int64)
-        more[row[fits], place[fits]] = source[fits]
-        more[(more[:, :, None] == links[targets][:, None, :]).any(2)] = -1
-        near = np.hstack([links[targets], more])
-        score = np.einsum("ijk,ik->ij", self.vectors[near], self.vectors[targets])
-        links[targets] = self._diverse(*_ranked(near, np.where(near < 0, -2, score), 2 * LINKS))
-
-    def _diverse(self, near: np.ndarray, score: np.ndarray) -> np.ndarray:
-        """Of candidates in falling order, those closer to the node than to any chosen before.
-
-        Free places go to the closest of the others. Half are kept for them
-        at least, so that a tight cluster stays connected within and without.
-        """
-        vectors = self.vectors[near]
-        between = vectors @ vectors.transpose(0, 2, 1)
-        taken = np.zeros(near.shape, bool)
-        for i in range(near.shape[1]):
-            closest = np.where(taken, between[:, i], -2).max(1)
-            taken[:, i] = (score[:, i] > closest) & (taken.sum(1) < LINKS // 2)
-        taken &= score > -2
-        order = np.argsort(~taken, axis=1, kind="stable")[:, :LINKS]
-        chosen = np.take_along_axis(near, order, 1)
-        return np.where(np.take_along_axis(score, order, 1) > -2, chosen, -1)
-
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` best nodes met for each query and their scores, best first."""
-        step = max(1, SEEN_CELLS // len(self.vectors))
-        parts = [self._search(queries[i:i + step], beam) for i in range(0, len(queries), step)]
-        return tuple(np.concatenate(x) for x in zip(*parts))
-
-    def _search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        scores = queries @ self.vectors[:self.top].T
-        ids = np.broadcast_to(np.arange(self.top), scores.shape)
-        ids, scores = _ranked(ids, scores, beam)
-        for links in self.levels:
-            last = links is self.levels[-1]
-            ids, scores = self._walk(links, queries, ids, scores, beam if last else BUILD_BEAM)
-        return ids, scores
-
-    def _walk(self, links: np.ndarray, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray,
-              beam: int) -> tuple[np.ndarray, np.ndarray]:
-        count, ids, scores = len(queries), ids[:, :beam], scores[:, :beam]
-        if ids.shape[1] < beam:
-            pad = beam - ids.shape[1]
-            ids = np.hstack([ids, np.full((count, pad), -1, ids.dtype)])
-            scores = np.hstack([scores, np.full((count, pad), -2, scores.dtype)])
-        ids, scores, opened = ids.copy(), scores.copy(), scores <= -2
-        seen = np.zeros((count, len(links) + 1), bool)
-        seen[np.arange(count)[:, None], ids] = True
-        seen[:, -1] = True
-        active = np.arange(count)
-        while len(active):
-            # Places are in falling order, so the first unopened ones are the best.
-            places = np.argsort(opened[active], axis=1, kind="stable")[:, :OPENED]
-            fresh = ~np.take_along_axis(opened[active], places, 1)
-            active, places, fresh = (x[fresh.any(1)] for x in (active, places, fresh))
-            if not len(active):
-                break
-            opened[active[:, None], places] = True
-            near = links[ids[active[:, None], places]]
-            near = np.where(fresh[:, :, None], near, -1).reshape(len(active), -1)
-            near = np.sort(near, 1)
-            near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
-            new = ~seen[active[:, None], near]
-            seen[active[:, None], near] = True
-            row, column = np.nonzero(new)
-            score = np.full(near.shape, -2, scores.dtype)
-            score[row, column] = np.einsum("ij,ij->i", self.vectors[near[row, column]],
-                                           queries[active[row]])
-            every = np.hstack([scores[active], score])
-            order = np.argsort(-every, axis=1, kind="stable")[:, :beam]
-            scores[active] = np.take_along_axis(every, order, 1)
-            ids[active] = np.take_along_axis(np.hstack([ids[active], near]), order, 1)
-            flags = np.hstack([opened[active], score <= -2])
-            opened[active] = np.take_along_axis(flags, order, 1)
-        return ids, scores
+        count = len(vectors)
+        self.centres = vectors[:1 if count <= SMALL else int(CENTRES * count ** 0.5)]
+        for _ in range(ROUNDS):
+            nearest = self._nearest(vectors)
+            order = np.argsort(nearest, kind="stable")
+            used, first = np.unique(nearest[order], return_index=True)
+            sums = np.add.reduceat(vectors[order], first, axis=0)
+            length = np.linalg.norm(sums, axis=1, keepdims=True)
+            self.centres = np.where(length > 1e-6, sums / np.maximum(length, 1e-6), self.centres[used])
+        nearest = self._nearest(vectors)
+        self.members = np.argsort(nearest, kind="stable")
+        self.starts = np.searchsorted(nearest[self.members], np.arange(len(self.centres) + 1))
+        self.vectors = vectors[self.members]
+
+    def _nearest(self, vectors: np.ndarray) -> np.ndarray:
+        step = max(1, SCORES // len(self.centres))
+        return np.concatenate([(vectors[i:i + step] @ self.centres.T).argmax(1)
+                               for i in range(0, len(vectors), step)])
+
+    def gaps(self, queries: np.ndarray) -> np.ndarray:
+        """How far every centre's score lies below that of the query's best centre."""
+        scores = queries @ self.centres.T
+        return scores.max(1, keepdims=True) - scores
+
+    def opened(self, queries: np.ndarray, beam: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (centre, query) with a gap of ``beam`` at most, by centre."""
+        step, found = max(1, SCORES // len(self.centres)), []
+        for i in range(0, len(queries), step):
+            query, centre = np.nonzero(self.gaps(queries[i:i + step]) <= beam)
+            found.append((centre, query + i))
+        centre, query = map(np.concatenate, zip(*found))
+        order = np.argsort(centre, kind="stable")
+        return centre[order], query[order]

@@ -1,12 +1,12 @@
 """Near-duplicate embeddings through one search graph per shard.
 
-Vectors are dealt into shards, each of which one task turns into a navigable
-small-world graph in the shared folder. Then every vector is looked up in
-every shard. A search keeps a beam of the best nodes: it is widened for a
-query while the beam holds nothing but partners, and for a whole block if an
-audit, which first compares some of its vectors with the entire shard, finds
-that partners would be missed. Partners are verified by their cosine in double
-precision, and the links are joined into components.
+Vectors are dealt into shards, each of which one task turns into a search graph
+in the shared folder: centres with the vectors closest to each. Then every
+vector is looked up in every shard, at all centres that score nearly as well as
+its best one. How nearly is the search's beam. An audit, which first compares
+some of a block's vectors with the entire shard, widens it if partners would be
+missed. Cosines close to the threshold are taken again in double precision, and
+the links are joined into components.
 """
 
 from __future__ import annotations
@@ -23,25 +23,26 @@ from pyspark.sql import functions as F
 from basketry.llm.components import components
 from basketry.llm.graphs import Graph
 from basketry.llm.storage import locate
-from basketry.session import default_partitions, scratch_path
+from basketry.session import scratch_path
 
 THRESHOLD = 0.95
 SHARDS = 4
 # Components of a shard's vectors, of which a task holds 12 bytes each, and of a task's queries.
 SHARD_CELLS = 25_000_000
 QUERY_CELLS = 25_000_000
-BEAM = 64
-# Nodes in all beams searched at once, and pairs verified at once.
+# Scores held at once, and pairs verified at once.
 BEAM_CELLS = 4_000_000
 PAIRS = 100_000
 AUDITED = 256
 RECALL = 0.99
+# Steps in which an audit widens the beam; no gap between two scores exceeds 2.
+BEAMS = np.linspace(0, 2, 201)
 # How far single precision may be off.
 MARGIN = 1e-4
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+    return pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -70,8 +71,8 @@ def build_graphs(vectors: DataFrame, folder: str, shards: int) -> list[tuple[str
             name = f"{folder}/{uuid.uuid4().hex}.npz"
             fs, path = locate(name)
             with fs.open_output_stream(path, compression=None) as out:
-                np.savez(out, ids=ids[order], copies=copies[order], unit=unit, top=graph.top,
-                         **{f"level{i}": x for i, x in enumerate(graph.levels)})
+                np.savez(out, ids=ids[order], copies=copies[order], unit=unit, members=graph.members,
+                         centres=graph.centres, starts=graph.starts)
             return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([unit.shape[1]])],
                                               ["file", "length"])
 
@@ -100,76 +101,74 @@ def _load(file: str) -> tuple[Graph, dict]:
     with fs.open_input_file(path) as source:
         data = dict(np.load(source))
     graph = object.__new__(Graph)
-    graph.vectors, graph.top = data["unit"].astype(np.float32), int(data["top"])
-    graph.levels = [data[f"level{i}"] for i in range(sum(k.startswith("level") for k in data))]
+    graph.members, graph.centres, graph.starts = data["members"], data["centres"], data["starts"]
+    graph.vectors = data["unit"].astype(np.float32)[graph.members]
     return graph, data
 
 
-def look_up(graph: Graph, queries: np.ndarray, least: float,
-            beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (query, node) with a score of ``least`` or more among the best ``beam`` nodes met.
-
-    A beam full of such nodes may have more behind it, so it is doubled for
-    that query. Wider beams are searched for fewer queries at a time.
-    """
-    waiting, width = np.arange(len(queries)), min(beam, len(graph.vectors))
-    while len(waiting):
-        full = []
-        for part in np.array_split(waiting, -(-len(waiting) * width // BEAM_CELLS)):
-            ids, scores = graph.search(queries[part], width)
-            done = (scores[:, -1] < least) | (width >= len(graph.vectors))
-            row, place = np.nonzero((scores >= least) & done[:, None])
-            yield part[row], ids[row, place]
-            full.append(part[~done])
-        waiting, width = np.concatenate(full), min(2 * width, len(graph.vectors))
-
-
-def compare_all(graph: Graph, queries: np.ndarray,
-                least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same pairs from comparing every query with every node."""
-    step = max(1, BEAM_CELLS // len(graph.vectors))
+def compare(nodes: np.ndarray, queries: np.ndarray,
+            least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs (query, node) with a score of ``least`` or more and their scores, some at a time."""
+    width = max(1, min(len(nodes), int(BEAM_CELLS ** 0.5)))
+    step = max(1, BEAM_CELLS // width)
     for start in range(0, len(queries), step):
-        row, node = np.nonzero(queries[start:start + step] @ graph.vectors.T >= least)
-        yield row + start, node
+        for first in range(0, len(nodes), width):
+            scores = queries[start:start + step] @ nodes[first:first + width].T
+            query, node = np.nonzero(scores >= least)
+            if len(query):
+                yield query + start, node + first, scores[query, node]
 
 
-def audited_beam(graph: Graph, queries: np.ndarray, least: float) -> int | None:
+def look_up(graph: Graph, queries: np.ndarray, least: float,
+            beam: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same for the nodes at centres that score at most ``beam`` below a query's best centre."""
+    centre, query = graph.opened(queries, beam)
+    opened, first = np.unique(centre, return_index=True)
+    for at, asked in zip(opened, np.split(query, first[1:])):
+        start, end = graph.starts[at:at + 2]
+        for row, node, score in compare(graph.vectors[start:end], queries[asked], least):
+            yield asked[row], graph.members[start + node], score
+
+
+def audited_beam(graph: Graph, queries: np.ndarray, least: float) -> float:
     """The beam that finds enough of some queries' partners, each query counting the same.
 
-    None if even the widest does not, as nothing may lead to parts of a graph.
+    It is never less than what a partner's score differs by in a random
+    direction, as the queries looked at may have no partners.
     """
+    apart = 2 * (1 - least) ** 0.5
+    usual = min(2.0, 2 * apart / queries.shape[1] ** 0.5)
     some = queries[np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]]
-
-    def counts(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        return sum(np.bincount(query, minlength=len(some)) for query, _ in pairs)
-
-    there, beam = counts(compare_all(graph, some, least)), BEAM
-    has = there > 0
-    while has.any() and (counts(look_up(graph, some, least, beam))[has] / there[has]).mean() < RECALL:
-        if beam >= len(graph.vectors):
-            return None
-        beam *= 2
-    return beam
+    gaps = np.searchsorted(BEAMS, graph.gaps(some))
+    counts = np.zeros((len(some), len(BEAMS) + 1))
+    for query, node, score in compare(graph.vectors, some, least):
+        # A query's own vector is always found and says nothing of others.
+        query, node = (x[score < 1 - MARGIN] for x in (query, node))
+        centre = np.searchsorted(graph.starts, node, "right") - 1
+        counts += np.bincount(query * counts.shape[1] + gaps[query, centre],
+                              minlength=counts.size).reshape(counts.shape)
+    found = counts[counts.any(1)].cumsum(1)
+    if not len(found):
+        return usual
+    enough = np.argmax((found / found[:, -1:]).mean(0) >= RECALL)
+    return max(usual, BEAMS[min(enough, len(BEAMS) - 1)])
 
 
 def partners(graph: Graph, unit: np.ndarray, queries: np.ndarray,
              threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, node) whose cosine reaches ``threshold``, some at a time."""
     single, least = queries.astype(np.float32), threshold - MARGIN
-    beam = audited_beam(graph, single, least)
-    pairs = look_up(graph, single, least, beam) if beam else compare_all(graph, single, least)
-    for query, node in pairs:
-        for i in range(0, len(query), PAIRS):
-            some, other = query[i:i + PAIRS], node[i:i + PAIRS]
-            exact = np.einsum("ij,ij->i", queries[some], unit[other]) >= threshold
-            yield some[exact], other[exact]
+    for query, node, score in look_up(graph, single, least, audited_beam(graph, single, least)):
+        linked = score >= threshold + MARGIN
+        close = np.flatnonzero(~linked)
+        for i in range(0, len(close), PAIRS):
+            some = close[i:i + PAIRS]
+            linked[some] = np.einsum("ij,ij->i", queries[query[some]], unit[node[some]]) >= threshold
+        yield query[linked], node[linked]
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every id of the links ``a``-``b`` with the smallest that these links lead to."""
-    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = places[:len(a)], places[len(a):]
-    root = np.arange(len(ids))
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the smallest place each place leads to, after links ``a``-``b`` were added."""
     while True:
         low = np.minimum(root[a], root[b])
         new = root.copy()
@@ -177,10 +176,17 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.minimum.at(new, at, low)
         new = new[new]
         if (new == root).all():
-            return ids, ids[root]
+            return root
         root = new
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id of the links ``a``-``b`` with the smallest that these links lead to."""
+    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = places[:len(a)], places[len(a):]
+    return ids, ids[_merge(np.arange(len(ids)), a, b)]
+
+
 def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every vector with its number of partners and its component.
 
@@ -215,13 +221,21 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
         links, held = batch["copies"].to_numpy() - 1, [(ids[:0], ids[:0])]
         for file in files:
             graph, data = _load(file)
+            # Queries, then nodes. Most links of a dense group join what is joined already.
+            both = np.concatenate([ids, data["ids"]])
+            root, new, waiting = np.arange(len(both)), [], 0
             for query, node in partners(graph, data["unit"], queries, threshold):
                 other = ids[query] != data["ids"][node]
-                query, node = query[other], node[other]
-                links = links + np.bincount(query, data["copies"][node], len(ids)).astype(np.int64)
-                held.append((ids[query], data["ids"][node]))
-                if sum(len(a) for a, _ in held) > 2 * len(held[0][0]) + 10 * PAIRS:
-                    held = [_forest(*map(np.concatenate, zip(*held)))]
+                np.add.at(links, query[other], data["copies"][node[other]])
+                apart = root[query] != root[len(ids) + node]
+                new.append((query[apart], len(ids) + node[apart]))
+                waiting += len(new[-1][0])
+                if waiting > len(both) + 10 * PAIRS:
+                    root, new, waiting = _merge(root, *map(np.concatenate, zip(*new))), [], 0
+            if new:
+                root = _merge(root, *map(np.concatenate, zip(*new)))
+            joined = np.flatnonzero(root != np.arange(len(both)))
+            held.append((both[joined], both[root[joined]]))
         found, roots = _forest(*map(np.concatenate, zip(*held)))
         return pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([ids, found])),
@@ -238,7 +252,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
                 yield look_up_all(table.filter(pa.array(lengths == length)),
                                   [file for file, n in files if n == length])
 
-    (distinct.repartition(max(default_partitions(spark), cells // QUERY_CELLS + 1), "vec_id")
+    # Every task loads every graph, so there are no more tasks than can run at once or must be.
+    (distinct.repartition(max(spark.sparkContext.defaultParallelism, cells // QUERY_CELLS + 1), "vec_id")
      .mapInArrow(search, "vec_id long, n_links long, root long").write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     roots = components(found.select("vec_id", "root")).withColumnRenamed("node", "first")

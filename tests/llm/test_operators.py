@@ -156,6 +156,20 @@ def test_dense_groups_are_found_in_small_slices(monkeypatch):
     assert len(got) >= 0.999 * len(want) and set(map(tuple, got)) <= set(map(tuple, want))
 
 
+def test_few_vectors_are_compared_to_find_partners():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(20_000, 32))
+    points[10_000:] = points[:10_000] + rng.normal(size=(10_000, 32)) * rng.uniform(0, 0.35, (10_000, 1))
+    unit = vectors._unit(points[rng.permutation(len(points))])
+    single = unit.astype(np.float32)
+    graph, some = vectors.Graph(single), unit[:2000]
+    found = {pair for pairs in vectors.partners(graph, unit, some, 0.95) for pair in zip(*map(np.ndarray.tolist, pairs))}
+    want = set(map(tuple, np.argwhere(some @ unit.T >= 0.95).tolist()))
+    assert found <= want and len(found) >= 0.99 * len(want)
+    centres, _ = graph.opened(single[:2000], vectors.audited_beam(graph, single[:2000], 0.95))
+    assert np.diff(graph.starts)[centres].sum() < 0.05 * 2000 * len(unit)
+
+
 @pytest.mark.parametrize("byte_pieces", [True, False])
 def test_piece_counts_match_the_tokenizer(byte_pieces):
     pieces = [("▁", -3.0), ("▁a", -4.0), ("a", -4.0), ("b", -4.0), ("ab", -8.0), ("▁ab", -8.0),
