@@ -132,6 +132,8 @@ def score_customers(priced: DataFrame) -> DataFrame:
     scored = carts.groupBy(F.col("session_user_id").alias("user_id")).agg(
         F.max("ts").alias("last_add"), F.count(F.lit(1)).alias("carts"),
         F.sum("value").cast("decimal(38,2)").alias("value"))
+    # Rating sorts and counts the accounts again and again, but not the adds.
+    scored = ordered.keep(scored)
     ratings = {"recency_score": "last_add", "frequency_score": "carts", "value_score": "value"}
     for name, figure in ratings.items():
         scored = rate_by_rank(scored, "user_id", figure, name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import behaviour
 from basketry.plans.changes import REPLAY_SQL, Replay
-from basketry.plans.sessions import (REPLAY_LINES_SQL, SESSIONIZED_SQL, replayed_adds,
+from basketry.plans.sessions import (REPLAY_LINES_SQL, SESSIONIZED_SQL, accepted_adds, replayed_adds,
                                      sessionized_log)
 from basketry.sources import read_table
 
@@ -70,8 +70,7 @@ WHERE g.route = 'POST /login' AND g.user_id <> g.session_user_id GROUP BY ALL
 
 def score_customers(spark: SparkSession, root: str) -> DataFrame:
     """Every shopping account's latest add, carts and value, each rated from 1 to 5."""
-    _, priced = replayed_adds(spark, root)
-    return behaviour.score_customers(priced)
+    return behaviour.score_customers(accepted_adds(spark, root))
 
 
 SCORE_CUSTOMERS_SQL = f"""

@@ -47,6 +47,15 @@ def test_hot_key_is_spread_over_chunks(spark, skewed):
     assert chunks >= 3
 
 
+def test_only_busy_keys_are_cut(spark):
+    rows = [("busy" if i % 2 else f"k{i % 200}", i) for i in range(2000)]
+    sliced, cut = ordered.slice_busy_keys(spark.createDataFrame(rows, "k string, t int"), "k", "t", 8)
+    sizes = {(r.k, r[ordered.CHUNK]): r["count"] for r in sliced.groupBy("k", ordered.CHUNK).count().collect()}
+    busy = [n for (k, _), n in sizes.items() if k == "busy"]
+    assert cut and len(busy) == 8 and max(busy) < 150
+    assert all(chunk == 0 for k, chunk in sizes if k != "busy")
+
+
 def test_first_match_picks_lowest_per_key(spark):
     rows = [("a", 3, "x"), ("a", 1, "y"), ("a", 1, "b"), ("b", None, "n"), ("b", 2, "m"),
             (None, 5, "z")]

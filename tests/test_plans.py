@@ -2,6 +2,7 @@
 the JVM (no Python UDF), and hot keys do not end up in one window partition."""
 
 from basketry.operators import asof, images
+from basketry.operators import sessions as session_ops
 from basketry.plans import carts, catalog, changes, sessions
 from basketry.sources import schemas
 from tests.oracle import data_dir
@@ -39,6 +40,12 @@ def test_session_windows_are_chunked(spark):
     assert windows and all("_chunk" in w or "session_id" not in w.split("[")[-1] for w in windows)
 
 
+def test_requests_are_shuffled_once(spark):
+    rows = [(f"s{i % 50}", i, minute(i), "GET /cart", None, None, None, None) for i in range(500)]
+    text = plan(session_ops.sessionize(spark.createDataFrame(rows, schemas.SESSION_EVENTS), "7 days"))
+    assert text.count("Exchange ") == 1 and "InMemoryTableScan" not in text
+
+
 def test_product_scans_are_chunked(spark):
     root = data_dir("sf0.001")
     for df in [changes.price_cart_adds_asof(spark, root),
