@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import behaviour
+from basketry.operators import behaviour, ordered
 from basketry.plans.changes import REPLAY_SQL, Replay
 from basketry.plans.sessions import (REPLAY_LINES_SQL, SESSIONIZED_SQL, accepted_adds, replayed_adds,
                                      sessionized_log)
@@ -86,7 +86,7 @@ FROM a
 
 def account_retention(spark: SparkSession, root: str) -> DataFrame:
     """Of the accounts that start in each week, how many come back in every later week."""
-    return behaviour.account_retention(sessionized_log(spark, root))
+    return behaviour.account_retention(ordered.keep(sessionized_log(spark, root)))
 
 
 ACCOUNT_RETENTION_SQL = f"""
@@ -107,7 +107,7 @@ GROUP BY w.cohort_week, w.week_no, w.accounts
 
 def price_response(spark: SparkSession, root: str) -> DataFrame:
     """How often shoppers who open a product's page also buy it, at each price it has had."""
-    return behaviour.price_response(sessionized_log(spark, root, extra=["product_id"]),
+    return behaviour.price_response(ordered.keep(sessionized_log(spark, root, extra=["product_id"])),
                                     Replay.of(spark, root).version_rows())
 
 

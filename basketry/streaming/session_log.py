@@ -82,7 +82,8 @@ def number_on(rows: DataFrame, carried: DataFrame, ttl: str) -> DataFrame:
     known = as_requests(carried).withColumn("_carried", F.lit(True))
     events = rows.withColumn("_carried", F.lit(False)).unionByName(known, allowMissingColumns=True)
     first = carried.select("session_id", F.greatest("session_no", F.lit(1)).alias("_first"))
-    return (sessions.sessionize(events, ttl).where("not _carried").join(first, "session_id", "left")
+    # Several steps of a micro-batch read the numbered requests.
+    return (ordered.keep(sessions.sessionize(events, ttl)).where("not _carried").join(first, "session_id", "left")
             .withColumn("session_no", F.col("session_no") + F.coalesce("_first", F.lit(1)) - 1)
             .drop("_carried", "_first"))
 
