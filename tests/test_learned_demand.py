@@ -5,11 +5,12 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import forecasts
-from basketry.operators.recommendations import recommend_products
+from basketry.operators.recommendations import SHORTLIST, best_products, recommend_products
 from basketry.plans import demand
 from basketry.plans.sessions import replayed_adds
 from tests.oracle import data_dir
@@ -48,6 +49,27 @@ def test_accounts_that_have_nearly_everything(spark):
     assert recommend_products(added.limit(0), products).isEmpty()
 
 
+def test_shortlists_find_what_scoring_every_product_finds(spark):
+    rng = np.random.default_rng(3)
+    tastes = rng.normal(size=(40, 8))
+    accounts = (tastes[rng.integers(40, size=1500)] + 0.3 * rng.normal(size=(1500, 8))).astype("float32")
+    products = (tastes[rng.integers(40, size=5000)] + 0.3 * rng.normal(size=(5000, 8))).astype("float32")
+    assert len(products) > 4 * SHORTLIST
+    scores = accounts @ products.T
+    # Account 0 has added more than a shortlist holds, the others what suits them best.
+    own = {u: set(np.argsort(-scores[u])[:3000 if u == 0 else 5].tolist()) for u in range(1500)}
+    frame = lambda rows, key: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)],
+                                                    f"{key} long, features array<float>")
+    added = spark.createDataFrame([(u, p) for u, mine in own.items() for p in mine], "user_id long, product_id long")
+    got = defaultdict(set)
+    for r in best_products(frame(accounts, "user_id"), frame(products, "product_id"), added, 10).collect():
+        got[r.user_id].add(r.product_id)
+    best = {u: set(np.argsort(-scores[u])[len(mine):len(mine) + 10].tolist()) for u, mine in own.items()}
+    assert all(len(got[u] - own[u]) >= 10 for u in own)
+    assert got[0] == best[0]
+    assert sum(len(got[u] & best[u]) for u in own) >= 0.9 * 10 * len(own)
+
+
 def test_recommendations_of_the_shop(spark):
     root = data_dir("sf0.001")
     _, priced = replayed_adds(spark, root)
